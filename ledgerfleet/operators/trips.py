@@ -177,12 +177,14 @@ def unregistered_vendor_trips(matrix: DataFrame, registry: DataFrame) -> DataFra
 
 # ---------------------------------------------------------------- vendor ranking
 
-VENDOR_ORDER = (
-    F.col("trip_count").desc(),
-    F.col("total_distance").desc_nulls_last(),
-    F.col("vendor_name").asc_nulls_last(),
-    F.col("vendor_id").asc(),
-)
+def vendor_order() -> tuple[Column, ...]:
+    """Most measured trips, larger distance (none last), name (binary, NULL last), code."""
+    return (
+        F.col("trip_count").desc(),
+        F.col("total_distance").desc_nulls_last(),
+        F.col("vendor_name").asc_nulls_last(),
+        F.col("vendor_id").asc(),
+    )
 
 
 def _years_present(matrix: DataFrame) -> Column:
@@ -218,7 +220,7 @@ def rank_vendors(matrix: DataFrame, registry: DataFrame) -> DataFrame:
     Order: most measured trips, larger total distance (none ranks below
     any), vendor name in binary order with NULL last, then vendor code.
     """
-    order = Window.partitionBy("year").orderBy(*VENDOR_ORDER)
+    order = Window.partitionBy("year").orderBy(*vendor_order())
     return vendor_year_grid(matrix, registry).withColumn("rank", F.row_number().over(order))
 
 
@@ -270,7 +272,7 @@ def top_vendor_per_week(matrix: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("measured_trips").alias("trip_count"),
         "total_distance",
     )
-    order = Window.partitionBy("year", "week").orderBy(*VENDOR_ORDER)
+    order = Window.partitionBy("year", "week").orderBy(*vendor_order())
     return (
         named.withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") == 1)

@@ -2,17 +2,118 @@
 
 Each ``sql/<query>.sql`` file is DuckDB SQL over the input tables registered
 as views under their table names (``loan_ledger``, ``trip_records``,
-``vendor_registry``, ``payment_codes``, ``trip_feed``). The tests run a
-query and its SQL over the same data and compare the rows.
+``vendor_registry``, ``payment_codes``). The files start from shared
+definitions - typed loans, trips with calendar fields, the vendor registry
+and the payment methods - written here once and substituted for the
+``{loans}``, ``{trips}``, ``{registry}`` and ``{methods}`` placeholders.
+The tests run a query and its SQL over the same data and compare the rows.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from ledgerfleet.functions.text import DECIMAL_PATTERN, MISSING_TOKENS
+from ledgerfleet.sources.schemas import LEDGER_FIELDS, LEDGER_NUMERIC_FIELDS, LEDGER_TEXT_FIELDS
+
 SQL_DIR = Path(__file__).with_name("sql")
 
+_TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_TOKENS}))"
+
+
+def _number(c: str) -> str:
+    text = f"replace(trim(CAST({c} AS VARCHAR)), ',', '.')"
+    value = f"TRY_CAST({text} AS DOUBLE)"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{DECIMAL_PATTERN[1:-1]}') "
+        f"AND abs({value}) < 'inf'::DOUBLE THEN {value} END"
+    )
+
+
+_BLANK = " AND ".join(_missing(c) for c in LEDGER_FIELDS)
+
+LOANS = (
+    "loans AS (SELECT row_index, "
+    + ", ".join(f"{_number(c)} AS {c}" for c in LEDGER_NUMERIC_FIELDS)
+    + ", "
+    + ", ".join(f"CASE WHEN NOT {_missing(c)} THEN {c} END AS {c}" for c in LEDGER_TEXT_FIELDS)
+    + f" FROM loan_ledger WHERE NOT ({_BLANK}))"
+)
+
+# Every ledger row, numbers parsed (blank lines included).
+LOANS_ALL = "SELECT row_index, " + ", ".join(f"{_number(c)} AS {c}" for c in LEDGER_NUMERIC_FIELDS) + " FROM loan_ledger"
+
+BLANK_ROWS = f"SELECT * FROM loan_ledger WHERE {_BLANK}"
+
+# Loans with bad, loss, raw_score and new_score under the default weights.
+RISK = """risk AS (
+  SELECT *,
+    CASE WHEN bad IS NULL OR loss IS NULL THEN NULL
+         WHEN company_debt IS NULL THEN 0
+         ELSE CAST(trunc(least(1000.0, greatest(0.0, raw_score))) AS INTEGER) END AS new_score
+  FROM (
+    SELECT *, 0.55 * days_late + 0.12 * company_debt + 3.3 * loss AS raw_score
+    FROM (
+      SELECT *,
+        CASE WHEN days_late IS NULL THEN NULL WHEN trunc(days_late) > 180 THEN 1 ELSE 0 END AS bad,
+        CASE WHEN days_late > 180 THEN loss_delinquent ELSE 0 END AS loss
+      FROM (
+        SELECT *, TRY_CAST(round_even(outstanding / nullif(total_due, 0), 0) AS INTEGER) AS loss_delinquent
+        FROM loans
+      )
+    )
+  )
+)"""
+
+_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ]|$)"
+
+
+def _written_date(c: str) -> str:
+    parts = [f"regexp_extract({c}, '{_DATE}', {i})" for i in (1, 2, 3)]
+    text = f"{parts[0]} || '-' || lpad({parts[1]}, 2, '0') || '-' || lpad({parts[2]}, 2, '0')"
+    return f"CASE WHEN regexp_matches({c}, '{_DATE}') THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) END"
+
+
+TRIPS = (
+    "trips AS (SELECT CAST(nullif(regexp_extract(source_file, 'rides/([0-9]{4})', 1), '') AS INTEGER) AS year, "
+    "pickup_date, CAST(weekofyear(pickup_date) AS INTEGER) AS week, t.* EXCLUDE (pickup_date) FROM ("
+    f"SELECT *, {_written_date('pickup_datetime')} AS pickup_date FROM trip_records) t)"
+)
+
+REGISTRY = (
+    "registry AS (SELECT vendor_id, min(name) AS vendor_name, count(*) AS registry_rows "
+    "FROM vendor_registry GROUP BY vendor_id)"
+)
+
+METHODS = (
+    "methods AS (SELECT payment_type, payment_lookup AS payment_method FROM payment_codes "
+    "WHERE payment_type <> 'payment_type' AND NOT regexp_full_match(payment_type, '[0-9]+'))"
+)
+
+_PARTS = {
+    "loans_all": LOANS_ALL,
+    "loans": LOANS,
+    "risk": RISK,
+    "trips": TRIPS,
+    "registry": REGISTRY,
+    "methods": METHODS,
+    "blank_rows": BLANK_ROWS,
+    "missing_v": _missing("v"),
+    "number_v": _number("v"),
+}
+
+
+def render(text: str) -> str:
+    """Substitute the shared definitions into a query's SQL text."""
+    for name, body in _PARTS.items():
+        text = text.replace("{" + name + "}", body)
+    return text
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query with a reference statement."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: render(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
