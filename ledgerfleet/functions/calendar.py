@@ -27,11 +27,10 @@ def written_date(c: Column) -> Column:
     one in the session time zone. Text that does not start with a real
     calendar date gives NULL.
     """
-    parts = [F.regexp_extract(c, _DATE_PREFIX, i) for i in (1, 2, 3)]
-    return F.when(
-        c.rlike(_DATE_PREFIX),
-        F.try_to_date(F.concat_ws("-", *parts), "yyyy-M-d"),
-    )
+    # Once the pattern has checked the layout, Spark's own string-to-date
+    # cast reads the leading date, ignores what follows 'T' or a space, and
+    # gives NULL for impossible dates such as 2019-02-30.
+    return F.when(c.rlike(_DATE_PREFIX), c.try_cast("date"))
 
 
 def iso_week(date: Column) -> Column:

@@ -94,7 +94,50 @@ METHODS = (
     "WHERE payment_type <> 'payment_type' AND NOT regexp_full_match(payment_type, '[0-9]+'))"
 )
 
+_FEED_TEXT = ("vendor_id", "pickup_datetime", "dropoff_datetime", "payment_type")
+_FEED_NUMBERS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+_FEED_FIELDS = _FEED_TEXT + ("passenger_count",) + _FEED_NUMBERS
+_PLAIN = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
+
+
+def _feed_number(name: str) -> str:
+    kind = f"json_type(line, '$.{name}')"
+    text = f"json_extract_string(line, '$.{name}')"
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({text} AS DOUBLE) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '{_PLAIN}') THEN CAST({text} AS DOUBLE) END"
+    )
+
+
+# Every feed line with its kind (trip, no_trip, malformed), parsed fields and
+# status (copy when the same trip text has a smaller offset).
+FEED_LINES = (
+    "feed_lines AS (SELECT *, CASE WHEN kind <> 'trip' THEN kind "
+    "WHEN feed_offset = min(feed_offset) OVER (PARTITION BY kind, line) THEN 'trip' ELSE 'copy' END AS status "
+    "FROM (SELECT feed_offset, arrived_at, line, CAST(length(line) AS INTEGER) AS line_length, "
+    "CASE WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT' THEN 'malformed' "
+    "WHEN " + " OR ".join(f"json_exists(line, '$.{n}')" for n in _FEED_FIELDS) + " THEN 'trip' ELSE 'no_trip' END AS kind "
+    "FROM trip_feed))"
+)
+
+FEED_TRIPS = (
+    "feed_trips AS (SELECT *, CAST(year(pickup_date) AS INTEGER) AS year, CAST(weekofyear(pickup_date) AS INTEGER) AS week "
+    "FROM (SELECT feed_offset, arrived_at, "
+    + ", ".join(
+        f"CASE WHEN json_type(line, '$.{n}') = 'VARCHAR' THEN json_extract_string(line, '$.{n}') END AS {n}"
+        for n in _FEED_TEXT
+    )
+    + ", CASE WHEN floor(pc) = pc THEN TRY_CAST(pc AS BIGINT) END AS passenger_count, "
+    + ", ".join(f"{_feed_number(n)} AS {n}" for n in _FEED_NUMBERS)
+    + f", {_written_date('pickup_datetime_raw')} AS pickup_date "
+    "FROM (SELECT *, " + _feed_number("passenger_count") + " AS pc, "
+    "CASE WHEN json_type(line, '$.pickup_datetime') = 'VARCHAR' THEN json_extract_string(line, '$.pickup_datetime') END "
+    "AS pickup_datetime_raw FROM feed_lines WHERE status = 'trip')))"
+)
+
 _PARTS = {
+    "feed_lines": FEED_LINES,
+    "feed_trips": FEED_TRIPS,
     "loans_all": LOANS_ALL,
     "loans": LOANS,
     "risk": RISK,

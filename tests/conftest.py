@@ -25,6 +25,11 @@ def small_dir(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
