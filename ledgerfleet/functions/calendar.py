@@ -15,6 +15,8 @@ _TIMESTAMP = (
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
+_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
 # The year of a trip file: the four digits after 'rides/' in its path.
 _FILE_YEAR = r"rides/([0-9]{4})"
 
@@ -47,14 +49,11 @@ def file_year(path: Column) -> Column:
 def written_timestamp_utc(c: Column) -> Column:
     """An instant from 'yyyy-mm-dd[T ]hh:mm:ss[.f][offset]'; no offset means UTC.
 
-    Anything else, including impossible dates, gives NULL.
+    Anything else, including impossible dates and times, gives NULL. The
+    layout is checked by one pattern; Spark's string-to-timestamp cast then
+    reads the value, with 'Z' appended when no offset is written so that the
+    session time zone never applies.
     """
-    date = F.regexp_extract(c, _TIMESTAMP, 1)
-    clock = F.regexp_extract(c, _TIMESTAMP, 2)
-    offset = F.regexp_extract(c, _TIMESTAMP, 4)
-    zone = F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset)
-    iso = F.concat(date, F.lit(" "), clock, zone)
-    return F.when(
-        c.rlike(_TIMESTAMP) & written_date(c).isNotNull(),
-        F.try_to_timestamp(iso, F.lit("yyyy-M-d HH:mm:ss[.SSSSSSSSS]XXX")),
-    )
+    has_offset = c.rlike(_OFFSET_SUFFIX)
+    text = F.when(has_offset, c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(_TIMESTAMP), text.try_cast("timestamp"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from ledgerfleet.operators.loans import (
     SCORE_CEILING,
     SCORE_FLOOR,
     bad_flag,
-    bounded_score,
     loss_flag,
     with_risk_fields,
 )
@@ -64,43 +64,102 @@ def score_cutoff_search(loans: DataFrame, lo: int = SCORE_FLOOR, hi: int = SCORE
     )
 
 
+def weight_grid(
+    delay_steps: Sequence[int] = range(1, 21),
+    debt_steps: Sequence[int] = range(0, 34, 3),
+    loss_steps: Sequence[int] = range(0, 11),
+) -> list[tuple[int, int, int]]:
+    """Grid steps (k, j, m) for weights k/20 (delay), j/100 (debt) and m/2 (loss)."""
+    return [(k, j, m) for k in delay_steps for j in debt_steps for m in loss_steps]
+
+
+_HISTOGRAM_SCHEMA = "set_id int, score int, positives long, negatives long"
+
+
+def _score_histograms(grid: list[tuple[int, int, int]], lo: int, hi: int, chunk: int = 2048):
+    """Per-task kernel: counts of positives and negatives per (weight set, score).
+
+    Scores follow the bounded-score rule in double precision, in the same
+    order of operations as the column expressions: ``w1*d + w2*c + w3*l``,
+    clamped to ``[lo, hi]`` and truncated; a missing debt scores ``lo``. The
+    output has at most ``len(grid) * (hi - lo + 1)`` rows whatever the
+    number of loans in the task, which is the map-side combine of the search.
+    """
+    steps = np.array(grid, dtype=np.float64)
+    delay_w = steps[:, 0] / 20.0
+    debt_w = steps[:, 1] / 100.0
+    loss_w = steps[:, 2] / 2.0
+    width = hi - lo + 1
+
+    def run(batches):
+        pos = np.zeros(len(grid) * width, dtype=np.int64)
+        neg = np.zeros(len(grid) * width, dtype=np.int64)
+        offsets = np.arange(len(grid), dtype=np.int64)[:, None] * width
+        for pdf in batches:
+            for start in range(0, len(pdf), chunk):
+                part = pdf.iloc[start : start + chunk]
+                days = part["days_late"].to_numpy(dtype=np.float64)
+                debt = part["company_debt"].to_numpy(dtype=np.float64, na_value=np.nan)
+                loss = part["loss"].to_numpy(dtype=np.float64)
+                raw = delay_w[:, None] * days[None, :] + debt_w[:, None] * debt[None, :] + loss_w[:, None] * loss[None, :]
+                score = np.trunc(np.minimum(float(hi), np.maximum(float(lo), raw)))
+                score = np.where(np.isnan(debt)[None, :], float(lo), score).astype(np.int64) - lo
+                cells = (offsets + score).ravel()
+                is_pos = np.broadcast_to((loss >= 1)[None, :], score.shape).ravel()
+                pos += np.bincount(cells[is_pos], minlength=pos.size)
+                neg += np.bincount(cells[~is_pos], minlength=neg.size)
+        nonzero = np.flatnonzero(pos + neg)
+        yield pd.DataFrame(
+            {
+                "set_id": (nonzero // width).astype(np.int32),
+                "score": (nonzero % width + lo).astype(np.int32),
+                "positives": pos[nonzero],
+                "negatives": neg[nonzero],
+            }
+        )
+
+    return run
+
+
 def score_weight_search(
     loans: DataFrame,
     delay_steps: Sequence[int] = range(1, 21),
     debt_steps: Sequence[int] = range(0, 34, 3),
     loss_steps: Sequence[int] = range(0, 11),
+    lo: int = SCORE_FLOOR,
+    hi: int = SCORE_CEILING,
 ) -> DataFrame:
     """The weight set whose score best separates loans with a loss from those without.
 
     Separation is the AUC: the probability that a random positive (loss
-    >= 1) scores above a random negative, ties counting one half. Each loan
-    is scored under every weight set of the grid and counted into a
-    histogram per (weight set, score); the AUC of each set then follows from
-    cumulative sums over its at most 1001 scores. The grid is a parameter
-    of fixed size, unrelated to the data.
+    >= 1) scores above a random negative, ties counting one half. Each task
+    scores its loans under every weight set of the grid with a vectorised
+    kernel and emits a histogram per (weight set, score); Spark shuffles
+    and sums the histograms, and the AUC of each set follows from
+    cumulative sums over its at most ``hi - lo + 1`` scores. Ties between
+    sets go to the smallest delay, then debt, then loss weight.
     """
-    base = loans.withColumns({"bad": bad_flag(), "loss": loss_flag()}).filter(
-        F.col("bad").isNotNull() & F.col("loss").isNotNull()
+    grid = weight_grid(delay_steps, debt_steps, loss_steps)
+    base = (
+        loans.withColumns({"bad": bad_flag(), "loss": loss_flag()})
+        .filter(F.col("bad").isNotNull() & F.col("loss").isNotNull())
+        .select("days_late", "company_debt", "loss")
     )
-    grid = (
-        base.select("days_late", "company_debt", "bad", "loss")
-        .withColumn("_k", F.explode(F.array(*[F.lit(k) for k in delay_steps])))
-        .withColumn("_j", F.explode(F.array(*[F.lit(j) for j in debt_steps])))
-        .withColumn("_m", F.explode(F.array(*[F.lit(m) for m in loss_steps])))
+    # Each loan costs one evaluation per weight set, so spreading a few
+    # large partitions over all cores (a shuffle of three numbers per loan)
+    # pays for itself many times over.
+    parallelism = loans.sparkSession.sparkContext.defaultParallelism
+    if base.rdd.getNumPartitions() < parallelism:
+        base = base.repartition(parallelism)
+    hist = (
+        base.mapInPandas(_score_histograms(grid, lo, hi), _HISTOGRAM_SCHEMA)
+        .groupBy("set_id", "score")
+        .agg(F.sum("positives").alias("_pos"), F.sum("negatives").alias("_neg"))
     )
-    weights = (F.col("_k") / F.lit(20.0), F.col("_j") / F.lit(100.0), F.col("_m") / F.lit(2.0))
-    delay_w, debt_w, loss_w = weights
-    raw = delay_w * F.col("days_late") + debt_w * F.col("company_debt") + loss_w * F.col("loss").cast("double")
-    scored = grid.withColumn("_score", bounded_score(raw, F.col("bad"), F.col("loss")))
-    hist = scored.groupBy("_k", "_j", "_m", "_score").agg(
-        F.count_if(F.col("loss") >= 1).alias("_pos"),
-        F.count_if(F.col("loss") < 1).alias("_neg"),
-    )
-    per_set = Window.partitionBy("_k", "_j", "_m")
-    below = per_set.orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy("set_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     auc = (
         hist.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-        .groupBy("_k", "_j", "_m")
+        .groupBy("set_id")
         .agg(
             F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins"),
             F.sum("_pos").alias("_p"),
@@ -111,16 +170,19 @@ def score_weight_search(
             F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))),
         )
     )
-    best = Window.orderBy(F.col("auc").desc_nulls_last(), "_k", "_j", "_m")
+    spark = loans.sparkSession
+    sets = spark.createDataFrame(
+        [(i, float(k) / 20.0, float(j) / 100.0, float(m) / 2.0) for i, (k, j, m) in enumerate(grid)],
+        "set_id int, delay_weight double, debt_weight double, loss_weight double",
+    )
+    # The grid is ordered by delay, then debt, then loss step, so the set id
+    # breaks ties in that order.
+    best = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("set_id"))
     return (
-        auc.withColumn("_rank", F.row_number().over(best))
+        sets.join(auc, "set_id", "left")
+        .withColumn("_rank", F.row_number().over(best))
         .filter(F.col("_rank") == 1)
-        .select(
-            delay_w.alias("delay_weight"),
-            debt_w.alias("debt_weight"),
-            loss_w.alias("loss_weight"),
-            "auc",
-        )
+        .select("delay_weight", "debt_weight", "loss_weight", "auc")
     )
 
 
