@@ -31,6 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the session a checkpoint folder when the cluster names none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def input_tag(*paths: str) -> str:
     """A short stable tag of the inputs, so outputs of different inputs never mix."""
     return hashlib.sha1("\n".join(paths).encode()).hexdigest()[:12]

@@ -15,13 +15,28 @@ from ledgerfleet import sources
 from ledgerfleet.operators import quality, sketches
 from ledgerfleet.operators import trips as T
 from ledgerfleet.plans import tables
-from ledgerfleet.plans.output import replace_partitions, result_path, write_table
+from ledgerfleet.plans.output import ensure_checkpoint_dir, replace_partitions, result_path, write_table
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-aggregate as a lazy plan, for jobs that read it once."""
     return T.vendor_week_matrix(tables.trips(spark, data_dir))
 
 
+def _stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-aggregate checkpointed to the session's checkpoint folder.
+
+    Jobs that read the matrix in several branches (rankings joined back to
+    cell counts, a scalar subquery of the years present) would otherwise
+    scan the trips once per branch, because each branch prunes the
+    aggregate differently and Spark cannot reuse the exchange. The stored
+    matrix is small (years x vendor codes x weeks) and its lineage is cut,
+    so every branch reads it and the trips are scanned once.
+    """
+    ensure_checkpoint_dir(spark)
+    return _matrix(spark, data_dir).checkpoint()
+
+
 # ---------------------------------------------------------------- reading
 
 
@@ -152,17 +167,17 @@ def distance_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured trips of every registered vendor in every year, zero-filled."""
-    return T.trips_by_vendor(_matrix(spark, data_dir), tables.registry(spark, data_dir))
+    return T.trips_by_vendor(_stored_matrix(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def rank_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered vendor ranked within each year."""
-    return T.rank_vendors(_matrix(spark, data_dir), tables.registry(spark, data_dir))
+    return T.rank_vendors(_stored_matrix(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def top_vendor_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top registered vendor of each year."""
-    return T.top_vendors(_matrix(spark, data_dir), tables.registry(spark, data_dir))
+    return T.top_vendors(_stored_matrix(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def top_vendor_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +187,12 @@ def top_vendor_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each registered vendor's measured trips."""
-    return T.vendor_yearly_growth(_matrix(spark, data_dir), tables.registry(spark, data_dir))
+    return T.vendor_yearly_growth(_stored_matrix(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def vendor_share_in_busiest_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered vendors' trips and share in their year's busiest week."""
-    return T.vendor_share_in_busiest_week(_matrix(spark, data_dir), tables.registry(spark, data_dir))
+    return T.vendor_share_in_busiest_week(_stored_matrix(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def unregistered_vendor_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +208,7 @@ def vendor_trips_in_weeks(
     By default the weeks are each year's busiest week and the vendor is the
     vendor with the most measured trips over all years, among registered ones.
     """
-    matrix = _matrix(spark, data_dir)
+    matrix = _stored_matrix(spark, data_dir)
     if weeks is None:
         weeks = T.busiest_weeks(matrix)
     if vendor_id is None:
@@ -214,7 +229,7 @@ def overall_top_vendor(matrix: DataFrame, registry: DataFrame):
 
 def top_vendor_trips_in_busiest_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: the top vendor, the busiest week, and the vendor's trips in it."""
-    return T.top_vendor_in_busiest_week(_matrix(spark, data_dir), tables.registry(spark, data_dir))
+    return T.top_vendor_in_busiest_week(_stored_matrix(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def trip_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
