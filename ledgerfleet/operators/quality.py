@@ -72,25 +72,41 @@ def trip_quality_report(raw: DataFrame, registry: DataFrame, methods: DataFrame)
     )
 
 
-def approx_distinct_trips(trips: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and an estimate of distinct rows per file year (HyperLogLog++).
+def row_hash(columns) -> "F.Column":
+    """A 64-bit hash of whole rows in which NULLs compare equal.
 
-    Each row is summarised as a struct of all fields, so NULLs compare equal.
-    The sketch has a fixed size per year whatever the data size.
+    Spark's multi-column hash skips NULL fields, so ``(a, NULL)`` and
+    ``(NULL, a)`` would hash alike; hashing the NULL pattern as well keeps
+    them apart.
+    """
+    cols = [F.col(c) for c in columns]
+    return F.xxhash64(*cols, F.array(*[c.isNull() for c in cols]))
+
+
+def approx_distinct_trips(trips: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Rows and an estimate of distinct rows per file year (HyperLogLog sketch).
+
+    Each group keeps one mergeable sketch of ``2**lg_k`` registers (relative
+    error about ``1.04 / sqrt(2**lg_k)``, 0.4% by default), whatever the
+    number of rows; partial sketches are merged after the shuffle.
     """
-    row = F.struct(*TRIP_SOURCE_COLUMNS)
     return trips.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(row, rsd).alias("distinct_trips"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(row_hash(TRIP_SOURCE_COLUMNS), lg_k)).alias("distinct_trips"),
     )
 
 
-def approx_vendors_per_week(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct vendor codes (as written) active in each (year, week)."""
+def approx_vendors_per_week(trips: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct vendor codes (as written) active in each (year, week).
+
+    NULL codes are not counted (a week with only NULL codes reports 0).
+    Small counts are kept exactly by the sketch; large ones carry a relative
+    error of about ``1.04 / sqrt(2**lg_k)``.
+    """
     return (
         trips.filter(F.col("week").isNotNull())
         .groupBy("year", "week")
-        .agg(F.approx_count_distinct("vendor_id", rsd).alias("vendors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("vendor_id", lg_k)).alias("vendors"))
     )
 
 

@@ -145,12 +145,6 @@ def score_weight_search(
         .filter(F.col("bad").isNotNull() & F.col("loss").isNotNull())
         .select("days_late", "company_debt", "loss")
     )
-    # Each loan costs one evaluation per weight set, so spreading a few
-    # large partitions over all cores (a shuffle of three numbers per loan)
-    # pays for itself many times over.
-    parallelism = loans.sparkSession.sparkContext.defaultParallelism
-    if base.rdd.getNumPartitions() < parallelism:
-        base = base.repartition(parallelism)
     hist = (
         base.mapInPandas(_score_histograms(grid, lo, hi), _HISTOGRAM_SCHEMA)
         .groupBy("set_id", "score")
