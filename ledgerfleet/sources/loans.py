@@ -23,13 +23,15 @@ def read_ledger_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
     """The raw ledger as a delimited text file with a header line.
 
     Columns are bound by position to ``LEDGER_SCHEMA``: a leading row index,
-    then the thirteen fields. Every field is read as text; nothing is
-    inferred, so a single scan reads the file.
+    then the thirteen fields. Every field is read as text, surrounding
+    spaces kept; nothing is inferred, so a single scan reads the file.
     """
     return (
         spark.read.schema(LEDGER_SCHEMA)
         .option("header", True)
         .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
