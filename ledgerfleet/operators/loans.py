@@ -196,6 +196,26 @@ def _loss_ratio() -> Column:
     return F.try_divide(bad_outstanding, F.sum("total_due"))
 
 
+def average_ticket(loans: DataFrame, by: Sequence[str] = (), principal: str = "principal") -> DataFrame:
+    """``avg_ticket``: mean principal (nulls skipped, unrounded), overall or per group."""
+    return loans.groupBy(*by).agg(F.avg(principal).alias("avg_ticket"))
+
+
+def weighted_rate(loans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``avg_rate_pct``: rate weighted by principal, rounded half to even to 4 decimals."""
+    return loans.groupBy(*by).agg(_weighted_mean("rate_pct", 4).alias("avg_rate_pct"))
+
+
+def weighted_term(loans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``avg_term``: term weighted by principal, rounded half to even to 2 decimals."""
+    return loans.groupBy(*by).agg(_weighted_mean("term", 2).alias("avg_term"))
+
+
+def bad_counts(loans: DataFrame, threshold: float = DELINQUENCY_DAYS) -> DataFrame:
+    """Loans per bad flag (1, 0, and NULL when days late are unknown)."""
+    return loans.groupBy(bad_flag(threshold).alias("bad")).agg(F.count(F.lit(1)).alias("loan_count"))
+
+
 def portfolio_metrics() -> list[Column]:
     """Average ticket, weighted rate and term, and bad rate of a loan group."""
     return [

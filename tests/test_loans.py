@@ -39,6 +39,11 @@ def test_four_row_portfolio_measures(spark):
     assert summary.avg_rate_pct == 4.8738
     assert summary.avg_term == 10.23
     assert (summary.bad_loans, summary.good_loans) == (1, 3)
+    typed = typed_loans(raw)
+    assert L.average_ticket(typed).first().avg_ticket == pytest.approx(1850.17845, abs=1e-9)
+    assert L.weighted_rate(typed).first().avg_rate_pct == 4.8738
+    assert L.weighted_term(typed).first().avg_term == 10.23
+    assert {r.bad: r.loan_count for r in L.bad_counts(typed).collect()} == {1: 1, 0: 3}
 
 
 def test_flags_loss_and_score_edge_cases(spark):
