@@ -73,54 +73,85 @@ def weight_grid(
     return [(k, j, m) for k in delay_steps for j in debt_steps for m in loss_steps]
 
 
-_HISTOGRAM_SCHEMA = "set_id int, score int, positives long, negatives long"
+_HISTOGRAM_SCHEMA = "set_id int, positives array<long>, negatives array<long>"
+_AUC_SCHEMA = "set_id int, auc double"
 
 
 def _score_histograms(grid: list[tuple[int, int, int]], lo: int, hi: int, chunk: int = 2048):
-    """Per-task kernel: counts of positives and negatives per (weight set, score).
+    """Map step: one row per weight set with this task's score histograms.
 
     Scores follow the bounded-score rule in double precision, in the same
     order of operations as the column expressions: ``w1*d + w2*c + w3*l``,
-    clamped to ``[lo, hi]`` and truncated; a missing debt scores ``lo``. The
-    output has at most ``len(grid) * (hi - lo + 1)`` rows whatever the
-    number of loans in the task, which is the map-side combine of the search.
+    clamped to ``[lo, hi]`` and truncated; a missing debt scores ``lo``.
+    Each row holds two dense arrays of ``hi - lo + 1`` counts (positives and
+    negatives), so a task's output is fixed by the grid and the score range
+    whatever the number of loans it scores.
     """
     steps = np.array(grid, dtype=np.float64)
     delay_w = steps[:, 0] / 20.0
     debt_w = steps[:, 1] / 100.0
     loss_w = steps[:, 2] / 2.0
     width = hi - lo + 1
+    offsets = np.arange(len(grid), dtype=np.int64)[:, None] * width
+
+    def counts(days, debt, loss):
+        raw = delay_w[:, None] * days[None, :] + debt_w[:, None] * debt[None, :] + loss_w[:, None] * loss[None, :]
+        score = np.trunc(np.minimum(float(hi), np.maximum(float(lo), raw)))
+        score = np.where(np.isnan(debt)[None, :], float(lo), score).astype(np.int64) - lo
+        return np.bincount((offsets + score).ravel(), minlength=len(grid) * width)
 
     def run(batches):
         pos = np.zeros(len(grid) * width, dtype=np.int64)
         neg = np.zeros(len(grid) * width, dtype=np.int64)
-        offsets = np.arange(len(grid), dtype=np.int64)[:, None] * width
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start : start + chunk]
                 days = part["days_late"].to_numpy(dtype=np.float64)
                 debt = part["company_debt"].to_numpy(dtype=np.float64, na_value=np.nan)
                 loss = part["loss"].to_numpy(dtype=np.float64)
-                raw = delay_w[:, None] * days[None, :] + debt_w[:, None] * debt[None, :] + loss_w[:, None] * loss[None, :]
-                score = np.trunc(np.minimum(float(hi), np.maximum(float(lo), raw)))
-                score = np.where(np.isnan(debt)[None, :], float(lo), score).astype(np.int64) - lo
-                cells = (offsets + score).ravel()
-                is_pos = np.broadcast_to((loss >= 1)[None, :], score.shape).ravel()
-                pos += np.bincount(cells[is_pos], minlength=pos.size)
-                neg += np.bincount(cells[~is_pos], minlength=neg.size)
-        nonzero = np.flatnonzero(pos + neg)
-        yield pd.DataFrame(
-            {
-                "set_id": (nonzero // width).astype(np.int32),
-                "score": (nonzero % width + lo).astype(np.int32),
-                "positives": pos[nonzero],
-                "negatives": neg[nonzero],
-            }
-        )
+                positive = loss >= 1
+                if positive.any():
+                    pos += counts(days[positive], debt[positive], loss[positive])
+                if (~positive).any():
+                    neg += counts(days[~positive], debt[~positive], loss[~positive])
+        if pos.any() or neg.any():
+            yield pd.DataFrame(
+                {
+                    "set_id": np.arange(len(grid), dtype=np.int32),
+                    "positives": list(pos.reshape(len(grid), width)),
+                    "negatives": list(neg.reshape(len(grid), width)),
+                }
+            )
 
     return run
 
 
+def _merge_auc(batches):
+    """Reduce step: add up the histograms of each weight set and compute its AUC.
+
+    Histograms are summed as they arrive, so memory holds one pair of
+    arrays per weight set of this partition, not the rows of every task.
+    """
+    totals: dict[int, list[np.ndarray]] = {}
+    for pdf in batches:
+        for set_id, positives, negatives in zip(pdf["set_id"], pdf["positives"], pdf["negatives"]):
+            pos = np.asarray(positives, dtype=np.int64)
+            neg = np.asarray(negatives, dtype=np.int64)
+            if set_id in totals:
+                totals[set_id][0] += pos
+                totals[set_id][1] += neg
+            else:
+                totals[set_id] = [pos.copy(), neg.copy()]
+    ids, aucs = [], []
+    for set_id, (pos, neg) in totals.items():
+        n_pos, n_neg = int(pos.sum()), int(neg.sum())
+        below = np.cumsum(neg) - neg
+        wins = float(np.sum(pos * (below + 0.5 * neg)))
+        ids.append(set_id)
+        aucs.append(wins / (n_pos * n_neg) if n_pos > 0 and n_neg > 0 else None)
+    yield pd.DataFrame({"set_id": pd.Series(ids, dtype="int32"), "auc": pd.Series(aucs, dtype="float64")})
+
+
 def score_weight_search(
     loans: DataFrame,
     delay_steps: Sequence[int] = range(1, 21),
@@ -132,12 +163,12 @@ def score_weight_search(
     """The weight set whose score best separates loans with a loss from those without.
 
     Separation is the AUC: the probability that a random positive (loss
-    >= 1) scores above a random negative, ties counting one half. Each task
-    scores its loans under every weight set of the grid with a vectorised
-    kernel and emits a histogram per (weight set, score); Spark shuffles
-    and sums the histograms, and the AUC of each set follows from
-    cumulative sums over its at most ``hi - lo + 1`` scores. Ties between
-    sets go to the smallest delay, then debt, then loss weight.
+    >= 1) scores above a random negative, ties counting one half. It runs
+    as one map/reduce: each task scores its loans under every weight set of
+    the grid with a vectorised kernel and emits one histogram row per set;
+    Spark shuffles the rows by weight set, and each reduce task sums the
+    histograms of its sets and computes their AUC. Ties between sets go to
+    the smallest delay, then debt, then loss weight.
     """
     grid = weight_grid(delay_steps, debt_steps, loss_steps)
     base = (
@@ -145,24 +176,10 @@ def score_weight_search(
         .filter(F.col("bad").isNotNull() & F.col("loss").isNotNull())
         .select("days_late", "company_debt", "loss")
     )
-    hist = (
-        base.mapInPandas(_score_histograms(grid, lo, hi), _HISTOGRAM_SCHEMA)
-        .groupBy("set_id", "score")
-        .agg(F.sum("positives").alias("_pos"), F.sum("negatives").alias("_neg"))
-    )
-    below = Window.partitionBy("set_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     auc = (
-        hist.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-        .groupBy("set_id")
-        .agg(
-            F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins"),
-            F.sum("_pos").alias("_p"),
-            F.sum("_neg").alias("_n"),
-        )
-        .withColumn(
-            "auc",
-            F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))),
-        )
+        base.mapInPandas(_score_histograms(grid, lo, hi), _HISTOGRAM_SCHEMA)
+        .repartition("set_id")
+        .mapInPandas(_merge_auc, _AUC_SCHEMA)
     )
     spark = loans.sparkSession
     sets = spark.createDataFrame(
@@ -170,7 +187,7 @@ def score_weight_search(
         "set_id int, delay_weight double, debt_weight double, loss_weight double",
     )
     # The grid is ordered by delay, then debt, then loss step, so the set id
-    # breaks ties in that order.
+    # breaks ties in that order. The window sorts one row per weight set.
     best = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("set_id"))
     return (
         sets.join(auc, "set_id", "left")
