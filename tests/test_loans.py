@@ -1,4 +1,7 @@
-"""Loan operators on small ledgers built here, odd rows included."""
+"""Loan operators on small ledgers built here, odd rows included.
+
+Every ledger row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 

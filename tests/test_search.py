@@ -1,4 +1,7 @@
-"""Score searches against brute-force computations on small loan sets built here."""
+"""Score searches against brute-force computations on small loan sets built here.
+
+The loans are random and made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Readers round-trip the sample tables through their source file formats."""
+"""Readers round-trip the sample tables through their source file formats.
+
+The lookup files written here (names, addresses, contacts) are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Trip operators on small trip tables built here: ties, idle vendors, odd codes."""
+"""Trip operators on small trip tables built here: ties, idle vendors, odd codes.
+
+Every trip and vendor in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
