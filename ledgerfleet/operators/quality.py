@@ -21,15 +21,34 @@ from ledgerfleet.functions import file_year, written_date, iso_week
 TRIP_SOURCE_COLUMNS = tuple(TRIP_RECORD_SCHEMA.fieldNames())
 
 
-def distinct_trip_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct raw trip row once with its number of copies (NULLs equal)."""
-    return raw.groupBy(*TRIP_SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def row_digest(columns) -> list:
+    """A 128-bit digest of whole rows as two 64-bit hash columns; NULLs compare equal.
+
+    The two hashes chain the fields in opposite orders from different
+    starting values, and both include the row's NULL pattern (Spark's
+    multi-column hash skips NULL fields, so ``(a, NULL)`` and ``(NULL, a)``
+    would otherwise collide). Grouping by the digest instead of by every
+    field shuffles about 16 bytes per row; two different rows share a digest
+    with probability about n^2 / 2^129 (1e-15 for 10^12 rows).
+    """
+    cols = [F.col(c) for c in columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return [
+        F.xxhash64(*cols, nulls).alias("_h1"),
+        F.xxhash64(F.lit("reverse"), nulls, *reversed(cols)).alias("_h2"),
+    ]
 
 
 def trip_duplicate_report(raw: DataFrame) -> DataFrame:
-    """Rows, distinct rows and extra copies per source file."""
+    """Rows, distinct rows and extra copies per source file.
+
+    Rows are grouped by file and row digest; partial aggregation collapses
+    repeats inside each task, so a row repeated across a third of the input
+    costs one row per task.
+    """
     return (
-        distinct_trip_rows(raw)
+        raw.groupBy("source_file", *row_digest(TRIP_SOURCE_COLUMNS))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("source_file")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
@@ -39,36 +58,37 @@ def trip_duplicate_report(raw: DataFrame) -> DataFrame:
 def trip_quality_report(raw: DataFrame, registry: DataFrame, methods: DataFrame) -> DataFrame:
     """Data-quality counts per file year; every count includes repeats.
 
-    Rows are grouped once by all fields; the checks, the registry lookup and
-    the payment lookup then run on distinct rows weighted by their copies.
+    Each row's checks are computed where it is read (the registry and the
+    payment lookup are broadcast-sized lookups); rows are then grouped by
+    year and row digest, so the shuffle carries a digest and a few flags
+    instead of whole rows, and copies collapse before it.
     """
-    rows = distinct_trip_rows(raw)
     pickup_date = written_date(F.col("pickup_datetime"))
-    rows = rows.withColumns(
-        {
-            "year": file_year(F.col("source_file")),
-            "pickup_date": pickup_date,
-            "week": iso_week(pickup_date),
-        }
-    )
     listed = registry.select("vendor_id", F.lit(True).alias("_listed"))
-    checked = with_payment_method(rows.join(listed, "vendor_id", "left"), methods)
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long")
-
-    return checked.groupBy("year").agg(
+    checked = with_payment_method(raw.join(listed, "vendor_id", "left"), methods)
+    year = file_year(F.col("source_file"))
+    flags = {
+        "null_vendor": F.col("vendor_id").isNull(),
+        "unregistered_vendor": F.col("vendor_id").isNotNull() & F.col("_listed").isNull(),
+        "null_distance": F.col("trip_distance").isNull(),
+        "negative_distance": F.coalesce(F.col("trip_distance") < 0, F.lit(False)),
+        "no_week": iso_week(pickup_date).isNull(),
+        "late_filed": F.coalesce(pickup_date.isNotNull() & (F.year(pickup_date) != year), F.lit(False)),
+        "unmatched_payment": F.col("payment_method").isNull(),
+    }
+    rows = checked.select(
+        year.alias("year"),
+        *row_digest(TRIP_SOURCE_COLUMNS),
+        *[cond.cast("int").alias(name) for name, cond in flags.items()],
+    )
+    # Copies share every field, hence every flag; max() keeps that value.
+    distinct = rows.groupBy("year", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.max(name).alias(name) for name in flags]
+    )
+    return distinct.groupBy("year").agg(
         F.sum("copies").alias("rows"),
         (F.sum("copies") - F.count(F.lit(1))).alias("extra_copies"),
-        weighted(F.col("vendor_id").isNull()).alias("null_vendor"),
-        weighted(F.col("vendor_id").isNotNull() & F.col("_listed").isNull()).alias("unregistered_vendor"),
-        weighted(F.col("trip_distance").isNull()).alias("null_distance"),
-        weighted(F.col("trip_distance") < 0).alias("negative_distance"),
-        weighted(F.col("week").isNull()).alias("no_week"),
-        weighted(
-            F.col("pickup_date").isNotNull() & (F.year("pickup_date") != F.col("year"))
-        ).alias("late_filed"),
-        weighted(F.col("payment_method").isNull()).alias("unmatched_payment"),
+        *[F.sum(F.col(name) * F.col("copies")).cast("long").alias(name) for name in flags],
     )
 
 

@@ -34,11 +34,18 @@ def measured_trips(trips: DataFrame) -> DataFrame:
     return trips.filter(F.col("trip_distance").isNotNull())
 
 
-def vendor_trips(trips: DataFrame, vendor_id: str, year: int, week: int | None = None) -> DataFrame:
-    """One vendor's trips (exact code) of one year, optionally of one week."""
-    cond = (F.col("vendor_id") == F.lit(vendor_id)) & (F.col("year") == F.lit(year))
+def vendor_trips(
+    trips: DataFrame, vendor_id: str | Column, year: int | Column, week: int | Column | None = None
+) -> DataFrame:
+    """One vendor's trips (exact code) of one year, optionally of one week.
+
+    Trips with no week match only when no week is asked for.
+    """
+    vendor = vendor_id if isinstance(vendor_id, Column) else F.lit(vendor_id)
+    wanted_year = year if isinstance(year, Column) else F.lit(year)
+    cond = (F.col("vendor_id") == vendor) & (F.col("year") == wanted_year)
     if week is not None:
-        cond = cond & (F.col("week") == F.lit(week))
+        cond = cond & (F.col("week") == (week if isinstance(week, Column) else F.lit(week)))
     return trips.filter(cond)
 
 

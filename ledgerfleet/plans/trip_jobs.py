@@ -71,10 +71,28 @@ def measured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_trips_in_week(
-    spark: SparkSession, data_dir: str, vendor_id: str, year: int, week: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    vendor_id: str | None = None,
+    year: int | None = None,
+    week: int | None = None,
 ) -> DataFrame:
-    """One vendor's trips of one year, optionally of one week."""
-    return T.trip_view(T.vendor_trips(tables.trips(spark, data_dir), vendor_id, year, week))
+    """One vendor's trips of one year, optionally of one week.
+
+    By default the vendor is the registered vendor with the most measured
+    trips over all years and the year is the earliest file year present;
+    both defaults are scalar subqueries planned with the job.
+    """
+    trips = tables.trips(spark, data_dir)
+    vendor = vendor_id
+    wanted_year = year
+    if vendor is None or wanted_year is None:
+        matrix = _stored_matrix(spark, data_dir)
+        if vendor is None:
+            vendor = overall_top_vendor(matrix, tables.registry(spark, data_dir))
+        if wanted_year is None:
+            wanted_year = matrix.select(F.min("year")).scalar()
+    return T.trip_view(T.vendor_trips(trips, vendor, wanted_year, week))
 
 
 def complete_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
