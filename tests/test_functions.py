@@ -55,7 +55,7 @@ def test_iso_week_is_not_moved_into_the_week_year(spark):
 
 
 def test_file_year_comes_from_the_rides_folder(spark):
-    values = ["rides/2019/batch-00001.jsonl", "s3://bucket/x/rides/2022/batch-00000.jsonl", "other/2019/x.jsonl"]
+    values = ["rides/2019/batch-00001.jsonl", "file:/data/landing/rides/2022/batch-00000.jsonl", "other/2019/x.jsonl"]
     assert _one_column(spark, values, file_year) == [2019, 2022, None]
 
 
