@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfleet import sources
 from ledgerfleet.operators import loans as L
 from ledgerfleet.operators import models, quality, search, sketches
 from ledgerfleet.plans import tables
@@ -93,12 +94,29 @@ def compare_weightings(spark: SparkSession, data_dir: str, extra_sets=None) -> D
 
 
 def loan_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Portfolio summary, written as a one-row results table."""
+    """Portfolio summary of the ledger table, written as a one-row results table."""
     source = tables.table_path(data_dir, "loan_ledger")
     summary = L.portfolio_summary(tables.loans(spark, data_dir))
     return write_table(summary, result_path(spark, "loan_summary", source))
 
 
+def analyse_ledger_file(spark: SparkSession, path: str, out: str, sep: str = ";") -> DataFrame:
+    """Portfolio summary job over a delimited ledger file.
+
+    Reads the file with every field as text (declared schema, one scan),
+    drops blank lines, parses the decimal-comma numbers, and writes the
+    one-row summary as a table at ``out``; returns the stored table.
+    """
+    loans = sources.typed_loans(sources.read_ledger_csv(spark, path, sep))
+    return write_table(L.portfolio_summary(loans), out)
+
+
+def score_ledger_file(spark: SparkSession, path: str, out: str, sep: str = ";") -> DataFrame:
+    """Score report job over a delimited ledger file, written as a table at ``out``."""
+    loans = sources.typed_loans(sources.read_ledger_csv(spark, path, sep))
+    return write_table(L.score_report(loans), out)
+
+
 def loss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquent loans per loss value."""
     return L.loss_counts(tables.loans(spark, data_dir))

@@ -263,6 +263,28 @@ def trip_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(T.trip_analysis(matrix, registry), result_path(spark, "trip_year_answers", source))
 
 
+def analyse_trip_files(
+    spark: SparkSession,
+    trips_path: str,
+    registry_path: str,
+    answers_out: str,
+    distances_out: str,
+    fmt: str = "json",
+) -> DataFrame:
+    """Yearly trip job over trip files: answers and vendor distances as two tables.
+
+    All yearly files are read in one scan with a declared schema, the year
+    taken from each file's name. The pre-aggregate is written next to the
+    answers and both results are computed from the stored copy, so the
+    trips are scanned once. Returns the stored answers table.
+    """
+    trips = sources.read_trip_files(spark, trips_path, fmt)
+    registry = sources.vendor_registry(sources.read_vendor_table(spark, registry_path))
+    matrix = write_table(T.vendor_week_matrix(trips), f"{answers_out.rstrip('/')}_matrix")
+    write_table(T.distance_by_vendor(matrix, registry), distances_out)
+    return write_table(T.trip_analysis(matrix, registry), answers_out)
+
+
 def payment_method_mix_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment method mix of each registered vendor per year."""
     return T.payment_method_mix(
