@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfleet.functions import is_missing, parse_decimal
-from ledgerfleet.sources.schemas import LEDGER_FIELDS, LEDGER_NUMERIC_FIELDS
+from ledgerfleet.functions import parse_decimal
+from ledgerfleet.sources.loans import blank_row
 
 DELINQUENCY_DAYS = 180
 
@@ -38,11 +38,7 @@ def drop_blank_rows(raw: DataFrame) -> DataFrame:
 
     Other rows are kept exactly as stored, partly empty ones included.
     """
-    blank = None
-    for name in LEDGER_FIELDS:
-        term = is_missing(F.col(name))
-        blank = term if blank is None else blank & term
-    return raw.filter(~blank)
+    return raw.filter(~blank_row(raw))
 
 
 def column_values(raw: DataFrame, column: str = "term") -> DataFrame:

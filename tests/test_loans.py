@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerfleet.operators import loans as L
 from ledgerfleet.operators import quality

@@ -6,7 +6,7 @@ import math
 import random
 
 from ledgerfleet.operators import quality, sketches
-from ledgerfleet.sources import LEDGER_SCHEMA, TRIP_RECORD_SCHEMA, typed_loans, vendor_registry, with_trip_calendar
+from ledgerfleet.sources import LEDGER_SCHEMA, TRIP_RECORD_SCHEMA, typed_loans, with_trip_calendar
 
 
 def _rank_ok(values, q, got):
