@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfleet import __version__
+
 RESULTS_DIR_KEY = "ledgerfleet.results.dir"
 
 
@@ -38,8 +40,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def input_tag(*paths: str) -> str:
-    """A short stable tag of the inputs, so outputs of different inputs never mix."""
-    return hashlib.sha1("\n".join(paths).encode()).hexdigest()[:12]
+    """A short stable tag of the inputs and the library version.
+
+    Outputs of different inputs never mix, and a new version of the library
+    starts its own result tables and stream checkpoints instead of resuming
+    state written by an older one.
+    """
+    return hashlib.sha1("\n".join((__version__, *paths)).encode()).hexdigest()[:12]
 
 
 def result_path(spark: SparkSession, name: str, *inputs: str) -> str:
