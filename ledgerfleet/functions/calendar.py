@@ -11,7 +11,7 @@ _DATE_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ]|$)"
 # A full date-time: date, 'T' or space, time with optional fraction, then an
 # optional UTC offset (+hh:mm, -hh:mm or Z).
 _TIMESTAMP = (
-    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 

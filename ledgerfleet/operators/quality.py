@@ -1,9 +1,10 @@
 """Data-quality and duplicate reports.
 
-Exact duplicate counting needs every distinct row once, so these reports
-group by all fields. Partial aggregation collapses repeats inside each task
-before the shuffle: a row repeated across a third of the input costs one row
-per task, not a third of the shuffle.
+Exact duplicate counting needs every distinct row once. The trip reports
+group by a 128-bit row digest (plus the file or year) rather than by all
+eighteen fields, so the shuffle carries a few bytes per row; partial
+aggregation collapses repeats inside each task before the shuffle, so a row
+repeated across a third of the input costs one row per task.
 """
 
 from __future__ import annotations
