@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfleet.functions import is_missing, parse_decimal
+from ledgerfleet.functions import file_year, is_missing, iso_week, parse_decimal, written_date
 from ledgerfleet.operators.loans import drop_blank_rows
 from ledgerfleet.operators.trips import with_payment_method
 from ledgerfleet.sources.loans import blank_row
 from ledgerfleet.sources.schemas import LEDGER_FIELDS, LEDGER_NUMERIC_FIELDS, TRIP_RECORD_SCHEMA
-from ledgerfleet.functions import file_year, written_date, iso_week
 
 TRIP_SOURCE_COLUMNS = tuple(TRIP_RECORD_SCHEMA.fieldNames())
 
