@@ -24,10 +24,18 @@ def results_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder; None where no context is exposed (Spark Connect)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = _context_checkpoint_dir(spark)
     if not configured:
         configured = f"{results_dir(spark)}/_checkpoints"
     return configured.rstrip("/")
@@ -35,8 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give the session a checkpoint folder when the cluster names none."""
-    if not spark.sparkContext.getCheckpointDir():
+    if spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark):
+        return
+    try:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) take the folder from
+        # the server's spark.checkpoint.dir.
+        pass
 
 
 def input_tag(*paths: str) -> str:
