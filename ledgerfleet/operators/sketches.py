@@ -50,3 +50,34 @@ def distance_percentiles_by_vendor_year(
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def distance_outliers(
+    trips: DataFrame,
+    registry: DataFrame,
+    low: float = 0.01,
+    high: float = 0.99,
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Measured trips outside their vendor-year's distance fences, and totals without them.
+
+    The fences are the approximate ``low`` and ``high`` quantiles of measured
+    distance per registered vendor and year (one mergeable sketch per
+    group). A second pass flags each measured trip against its group's
+    fences, a small table joined back to the trips, and sums per group.
+    """
+    measured = registered_trips(trips.filter(F.col("trip_distance").isNotNull()), registry)
+    fences = measured.groupBy("year", "vendor_id").agg(
+        F.percentile_approx("trip_distance", [low, high], accuracy).alias("_q")
+    ).select("year", "vendor_id", F.col("_q")[0].alias("low_fence"), F.col("_q")[1].alias("high_fence"))
+    outside = (F.col("trip_distance") < F.col("low_fence")) | (F.col("trip_distance") > F.col("high_fence"))
+    return (
+        measured.join(fences, ["year", "vendor_id"], "inner")
+        .groupBy("year", "vendor_id", "low_fence", "high_fence")
+        .agg(
+            F.count(F.lit(1)).alias("measured_trips"),
+            F.count_if(outside).alias("outlier_trips"),
+            F.sum("trip_distance").alias("total_distance"),
+            F.coalesce(F.sum(F.when(~outside, F.col("trip_distance"))), F.lit(0.0)).alias("inlier_distance"),
+        )
+    )

@@ -329,6 +329,11 @@ def approx_distance_percentiles_by_vendor_year(spark: SparkSession, data_dir: st
     return sketches.distance_percentiles_by_vendor_year(tables.trips(spark, data_dir), tables.registry(spark, data_dir))
 
 
+def trip_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured trips outside each vendor-year's 1st-99th percentile distance fences."""
+    return sketches.distance_outliers(tables.trips(spark, data_dir), tables.registry(spark, data_dir))
+
+
 # ---------------------------------------------------------------- curated table
 
 

@@ -6,7 +6,7 @@ import math
 import random
 
 from ledgerfleet.operators import quality, sketches
-from ledgerfleet.sources import LEDGER_SCHEMA, TRIP_RECORD_SCHEMA, typed_loans, with_trip_calendar
+from ledgerfleet.sources import LEDGER_SCHEMA, TRIP_RECORD_SCHEMA, typed_loans, vendor_registry, with_trip_calendar
 
 
 def _rank_ok(values, q, got):
@@ -67,3 +67,21 @@ def test_distinct_estimates_within_bounds(spark):
     for r in vendors:
         exact = len(truth[(r.year, r.week)])
         assert abs(r.vendors - exact) <= 0.05 * exact
+
+
+def test_distance_outliers_flag_trips_outside_the_fences(spark):
+    fields = TRIP_RECORD_SCHEMA.fieldNames()
+    distances = [float(d) for d in range(1, 101)] + [5000.0, -3.0]  # two absurd distances, made up
+    rows = []
+    for i, d in enumerate(distances):
+        rec = dict.fromkeys(fields)
+        rec.update(source_file="rides/2019/b.jsonl", vendor_id="AA", pickup_datetime="2019-03-04", trip_distance=d)
+        rows.append(tuple(rec[f] for f in fields))
+    trips = with_trip_calendar(spark.createDataFrame(rows, TRIP_RECORD_SCHEMA))
+    registry = vendor_registry(spark.createDataFrame([("AA", "A")], "vendor_id string, name string"))
+    r = sketches.distance_outliers(trips, registry).first()
+    flagged = [d for d in distances if d < r.low_fence or d > r.high_fence]
+    assert r.measured_trips == len(distances)
+    assert r.outlier_trips == len(flagged) >= 2
+    assert 5000.0 in flagged and -3.0 in flagged
+    assert r.inlier_distance == sum(d for d in distances if d not in flagged)
