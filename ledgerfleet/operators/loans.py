@@ -361,3 +361,19 @@ def score_crosstab(loans: DataFrame, width: int = 100) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("loan_count"), F.avg("bad").alias("bad_rate"))
     )
+
+
+def score_drift_by_month(loans: DataFrame, weights: Sequence[float] = FINAL_WEIGHTS) -> DataFrame:
+    """Per contract month: loans, bad rate, mean new score and mean prior score.
+
+    A score that keeps ranking risk shows mean scores moving with the bad
+    rate from month to month. Loans without a real contract date form the
+    NULL month.
+    """
+    risk = with_risk_fields(loans, weights)
+    return risk.groupBy(contract_month().alias("contract_month")).agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.avg("bad").alias("bad_rate"),
+        F.avg("new_score").alias("avg_new_score"),
+        F.avg("prior_score").alias("avg_prior_score"),
+    )

@@ -157,6 +157,11 @@ def loan_metrics_by_contract_month(spark: SparkSession, data_dir: str) -> DataFr
     return L.metrics_by(tables.loans(spark, data_dir), L.contract_month().alias("contract_month"))
 
 
+def loan_score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad rate and mean new and prior scores per contract month."""
+    return L.score_drift_by_month(tables.loans(spark, data_dir))
+
+
 def loan_metrics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket, weighted rate and term, bad rate and loss ratio per region code."""
     return L.metrics_by(tables.loans(spark, data_dir), F.col("state_code"), with_loss_ratio=True)
