@@ -8,10 +8,12 @@ table whose size is fixed by the score range, not by the data.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from ledgerfleet.operators.loans import (
     with_risk_fields,
 )
 
+# The task functions below run in executors' Python workers. Shipping this
+# module by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def score_cutoff_search(loans: DataFrame, lo: int = SCORE_FLOOR, hi: int = SCORE_CEILING) -> DataFrame:
     """The cutoff with the largest Kolmogorov-Smirnov gap between bad and good payers.
