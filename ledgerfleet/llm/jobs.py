@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, packing, warc
+from ledgerfleet.llm import byte_bpe, language_id, packing, vector_search, warc
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -68,3 +68,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_languages(docs.filter(~held_out))
+    return language_id.identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = (
+        _table(spark, data_dir, "embeddings")
+        .filter(finite)
+        .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    )
+    return vector_search.exact_top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
