@@ -30,15 +30,24 @@ PIECE_CHARS = 1 << 16
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 
 
-@functools.lru_cache(maxsize=4)
-def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+def _ranked(ranks: bytes) -> dict[bytes, int]:
     lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "ranks",
-        pat_str=pattern,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines},
-        special_tokens={},
-    )
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@functools.lru_cache(maxsize=4)
+def load_encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+    """The encoding of a rank file's content, kept by each worker process."""
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_ranked(ranks), special_tokens={})
+
+
+@functools.lru_cache(maxsize=4)
+def token_bytes(ranks: bytes) -> np.ndarray:
+    """How many bytes each token id stands for."""
+    known = _ranked(ranks)
+    sizes = np.zeros(max(known.values()) + 1, np.int64)
+    sizes[list(known.values())] = [len(token) for token in known]
+    return sizes
 
 
 def split_safely(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -73,7 +82,7 @@ def encode_texts(
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks, pattern)
+        encoding = load_encoding(ranks, pattern)
         return pa.array([encode_packed(encoding, value.as_py()) for value in texts], pa.binary())
 
     # Spark may repeat a deterministic function for each column that uses its result.
@@ -93,7 +102,7 @@ def decode_tokens(
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks, pattern)
+        encoding = load_encoding(ranks, pattern)
         values = (value.as_py() for value in packed)
         return pa.array(
             [None if v is None else encoding.decode_bytes(np.frombuffer(v, "<u4").tolist()) for v in values],

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, language_id, packing, vector_search, warc
+from ledgerfleet.llm import byte_bpe, language_id, license_scan, packing, token_counts, vector_search, warc
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -89,3 +89,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     )
     return vector_search.exact_top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that each line of every document takes when the whole document is encoded."""
+    docs = _table(spark, data_dir, "documents")
+    return token_counts.count_line_tokens(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, and those that its lines name."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.known_licenses(spark))
