@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, language_id, license_scan, packing, token_counts, vector_search, warc
+from ledgerfleet.llm import byte_bpe, language_id, license_scan, near_duplicates, packing, token_counts, vector_search, warc
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -100,3 +100,8 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document is, and those that its lines name."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.known_licenses(spark))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates, one document of each group kept."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
