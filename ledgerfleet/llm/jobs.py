@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, language_id, license_scan, near_duplicates, packing, token_counts, vector_search, warc
+from ledgerfleet.llm import byte_bpe, language_id, license_scan, near_duplicates, packing, repeated_spans, token_counts, vector_search, warc
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -105,3 +105,15 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates, one document of each group kept."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur more than once."""
+    cut = repeated_spans.remove_repeated_spans(_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
