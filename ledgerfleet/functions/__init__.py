@@ -7,6 +7,8 @@ from ledgerfleet.functions.text import (
     parse_decimal,
 )
 from ledgerfleet.functions.calendar import (
+    YEAR_FOLDER,
+    YEAR_SUFFIX,
     file_year,
     iso_week,
     written_date,
@@ -14,6 +16,8 @@ from ledgerfleet.functions.calendar import (
 )
 
 __all__ = [
+    "YEAR_FOLDER",
+    "YEAR_SUFFIX",
     "MISSING_TOKENS",
     "is_missing",
     "missing_as_null",

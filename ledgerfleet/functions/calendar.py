@@ -6,19 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date written at the start of the text, followed by nothing, 'T' or a space.
-_DATE_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ]|$)"
+_DATE_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ]|\z)"
 
 # A full date-time: date, 'T' or space, time with optional fraction, then an
 # optional UTC offset (+hh:mm, -hh:mm or Z).
 _TIMESTAMP = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
-_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
-# The year of a trip file: the four digits after 'rides/' in its path.
-_FILE_YEAR = r"rides/([0-9]{4})"
+# The year of a trip file: the four digits after 'rides/' in its path, or those
+# that end its name.
+YEAR_FOLDER = r"rides/([0-9]{4})"
+YEAR_SUFFIX = r"-([0-9]{4})\.json\z"
 
 
 def written_date(c: Column) -> Column:
@@ -40,9 +42,9 @@ def iso_week(date: Column) -> Column:
     return F.weekofyear(date)
 
 
-def file_year(path: Column) -> Column:
-    """The year a trip file is filed under, from the 'rides/YYYY/' part of its path."""
-    digits = F.regexp_extract(path, _FILE_YEAR, 1)
+def file_year(path: Column, pattern: str = YEAR_FOLDER) -> Column:
+    """The year a trip file is filed under: what the pattern's first group finds in its path, NULL without a match."""
+    digits = F.regexp_extract(path, pattern, 1)
     return F.when(digits != "", digits.cast("int"))
 
 

@@ -173,15 +173,35 @@ def compare_weightings(loans: DataFrame, weight_sets: Mapping[str, Sequence[floa
 # ---------------------------------------------------------------- aggregates
 
 
-def _weighted_mean(value: str, scale: int) -> Column:
-    """Principal-weighted mean of ``value``, rounded half to even to ``scale`` decimals.
+def _weighted_average(value: str, weight: str) -> Column:
+    """Mean of ``value`` weighted by ``weight``.
 
     The numerator covers loans with both values; the divisor covers every
-    loan with a principal. A zero or empty divisor gives NULL.
+    loan with a weight. A zero or empty divisor gives NULL.
     """
-    numerator = F.sum(F.col("principal") * F.col(value))
-    divisor = F.sum("principal")
-    return F.bround(F.try_divide(F.coalesce(numerator, F.lit(0.0)), divisor), scale)
+    numerator = F.sum(F.col(weight) * F.col(value))
+    return F.try_divide(F.coalesce(numerator, F.lit(0.0)), F.sum(weight))
+
+
+def _weighted_mean(value: str, scale: int, weight: str = "principal") -> Column:
+    """``_weighted_average`` rounded half to even to ``scale`` decimals."""
+    return F.bround(_weighted_average(value, weight), scale)
+
+
+def averages_by_weight(loans: DataFrame, weights: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The average of each value column under each weight column, unrounded, one row per pair.
+
+    All averages come from one pass over the loans.
+    """
+    pairs = [(weight, value) for weight in weights for value in values]
+    averages = loans.agg(*(_weighted_average(value, weight).alias(f"_{i}") for i, (weight, value) in enumerate(pairs)))
+    rows = F.array(
+        *(
+            F.struct(F.lit(weight).alias("weight_column"), F.lit(value).alias("value_column"), F.col(f"_{i}").alias("weighted_avg"))
+            for i, (weight, value) in enumerate(pairs)
+        )
+    )
+    return averages.select(F.inline(rows))
 
 
 def _loss_ratio() -> Column:
@@ -197,14 +217,18 @@ def average_ticket(loans: DataFrame, by: Sequence[str] = (), principal: str = "p
     return loans.groupBy(*by).agg(F.avg(principal).alias("avg_ticket"))
 
 
-def weighted_rate(loans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weighted_rate(
+    loans: DataFrame, by: Sequence[str] = (), rate: str = "rate_pct", weight: str = "principal"
+) -> DataFrame:
     """``avg_rate_pct``: rate weighted by principal, rounded half to even to 4 decimals."""
-    return loans.groupBy(*by).agg(_weighted_mean("rate_pct", 4).alias("avg_rate_pct"))
+    return loans.groupBy(*by).agg(_weighted_mean(rate, 4, weight).alias("avg_rate_pct"))
 
 
-def weighted_term(loans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weighted_term(
+    loans: DataFrame, by: Sequence[str] = (), term: str = "term", weight: str = "principal"
+) -> DataFrame:
     """``avg_term``: term weighted by principal, rounded half to even to 2 decimals."""
-    return loans.groupBy(*by).agg(_weighted_mean("term", 2).alias("avg_term"))
+    return loans.groupBy(*by).agg(_weighted_mean(term, 2, weight).alias("avg_term"))
 
 
 def bad_counts(loans: DataFrame, threshold: float = DELINQUENCY_DAYS) -> DataFrame:

@@ -123,10 +123,12 @@ def approx_vendors_per_week(trips: DataFrame, lg_k: int = 12) -> DataFrame:
     Small counts are kept exactly by the sketch; large ones carry a relative
     error of about ``1.04 / sqrt(2**lg_k)``.
     """
+    # The sketch skips empty text, so it gets the codes' hashes.
+    code = F.when(F.col("vendor_id").isNotNull(), F.xxhash64("vendor_id"))
     return (
         trips.filter(F.col("week").isNotNull())
         .groupBy("year", "week")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("vendor_id", lg_k)).alias("vendors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(code, lg_k)).alias("vendors"))
     )
 
 

@@ -79,7 +79,7 @@ def weight_grid(
     return [(k, j, m) for k in delay_steps for j in debt_steps for m in loss_steps]
 
 
-_HISTOGRAM_SCHEMA = "set_id int, positives array<long>, negatives array<long>"
+_HISTOGRAM_SCHEMA = "set_id int, scores array<int>, positives array<long>, negatives array<long>"
 _AUC_SCHEMA = "set_id int, auc double"
 
 
@@ -89,9 +89,9 @@ def _score_histograms(grid: list[tuple[int, int, int]], lo: int, hi: int, chunk:
     Scores follow the bounded-score rule in double precision, in the same
     order of operations as the column expressions: ``w1*d + w2*c + w3*l``,
     clamped to ``[lo, hi]`` and truncated; a missing debt scores ``lo``.
-    Each row holds two dense arrays of ``hi - lo + 1`` counts (positives and
-    negatives), so a task's output is fixed by the grid and the score range
-    whatever the number of loans it scores.
+    Each row lists the scores that occur (above ``lo``) with their counts of
+    positives and negatives, so a task's output follows the loans it scores
+    and never exceeds the grid times the score range.
     """
     steps = np.array(grid, dtype=np.float64)
     delay_w = steps[:, 0] / 20.0
@@ -121,33 +121,32 @@ def _score_histograms(grid: list[tuple[int, int, int]], lo: int, hi: int, chunk:
                 if (~positive).any():
                     neg += counts(days[~positive], debt[~positive], loss[~positive])
         if pos.any() or neg.any():
+            pos, neg = pos.reshape(len(grid), width), neg.reshape(len(grid), width)
+            scores = [np.flatnonzero(total) for total in pos + neg]
             yield pd.DataFrame(
                 {
                     "set_id": np.arange(len(grid), dtype=np.int32),
-                    "positives": list(pos.reshape(len(grid), width)),
-                    "negatives": list(neg.reshape(len(grid), width)),
+                    "scores": [found.astype(np.int32) for found in scores],
+                    "positives": [own[found] for own, found in zip(pos, scores)],
+                    "negatives": [own[found] for own, found in zip(neg, scores)],
                 }
             )
 
     return run
 
 
-def _merge_auc(batches):
+def _merge_auc(batches, width: int):
     """Reduce step: add up the histograms of each weight set and compute its AUC.
 
     Histograms are summed as they arrive, so memory holds one pair of
     arrays per weight set of this partition, not the rows of every task.
     """
-    totals: dict[int, list[np.ndarray]] = {}
+    totals: dict[int, np.ndarray] = {}
     for pdf in batches:
-        for set_id, positives, negatives in zip(pdf["set_id"], pdf["positives"], pdf["negatives"]):
-            pos = np.asarray(positives, dtype=np.int64)
-            neg = np.asarray(negatives, dtype=np.int64)
-            if set_id in totals:
-                totals[set_id][0] += pos
-                totals[set_id][1] += neg
-            else:
-                totals[set_id] = [pos.copy(), neg.copy()]
+        for set_id, scores, positives, negatives in zip(*(pdf[name] for name in pdf.columns)):
+            total = totals.setdefault(set_id, np.zeros((2, width), np.int64))
+            total[0, scores] += positives
+            total[1, scores] += negatives
     ids, aucs = [], []
     for set_id, (pos, neg) in totals.items():
         n_pos, n_neg = int(pos.sum()), int(neg.sum())
@@ -185,7 +184,7 @@ def score_weight_search(
     auc = (
         base.mapInPandas(_score_histograms(grid, lo, hi), _HISTOGRAM_SCHEMA)
         .repartition("set_id")
-        .mapInPandas(_merge_auc, _AUC_SCHEMA)
+        .mapInPandas(lambda batches: _merge_auc(batches, hi - lo + 1), _AUC_SCHEMA)
     )
     spark = loans.sparkSession
     sets = spark.createDataFrame(

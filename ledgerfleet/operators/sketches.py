@@ -52,24 +52,22 @@ def distance_percentiles_by_vendor_year(
     )
 
 
-def distance_outliers(
-    trips: DataFrame,
-    registry: DataFrame,
-    low: float = 0.01,
-    high: float = 0.99,
-    accuracy: int = DEFAULT_ACCURACY,
+def distance_fences(
+    measured: DataFrame, low: float = 0.01, high: float = 0.99, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
+    """The approximate ``low`` and ``high`` quantiles of measured distance per vendor and year."""
+    fences = measured.groupBy("year", "vendor_id").agg(
+        F.percentile_approx("trip_distance", [low, high], accuracy).alias("_q")
+    )
+    return fences.select("year", "vendor_id", F.col("_q")[0].alias("low_fence"), F.col("_q")[1].alias("high_fence"))
+
+
+def distance_outliers(measured: DataFrame, fences: DataFrame) -> DataFrame:
     """Measured trips outside their vendor-year's distance fences, and totals without them.
 
-    The fences are the approximate ``low`` and ``high`` quantiles of measured
-    distance per registered vendor and year (one mergeable sketch per
-    group). A second pass flags each measured trip against its group's
-    fences, a small table joined back to the trips, and sums per group.
+    Pass the fences as a stored table: it has a row per vendor and year, and
+    Spark then broadcasts it by its known size instead of shuffling the trips.
     """
-    measured = registered_trips(trips.filter(F.col("trip_distance").isNotNull()), registry)
-    fences = measured.groupBy("year", "vendor_id").agg(
-        F.percentile_approx("trip_distance", [low, high], accuracy).alias("_q")
-    ).select("year", "vendor_id", F.col("_q")[0].alias("low_fence"), F.col("_q")[1].alias("high_fence"))
     outside = (F.col("trip_distance") < F.col("low_fence")) | (F.col("trip_distance") > F.col("high_fence"))
     return (
         measured.join(fences, ["year", "vendor_id"], "inner")

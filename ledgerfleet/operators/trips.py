@@ -184,11 +184,16 @@ def unregistered_vendor_trips(matrix: DataFrame, registry: DataFrame) -> DataFra
 
 # ---------------------------------------------------------------- vendor ranking
 
+# Distances are compared to this many decimals: sums of the same trips added up
+# in another order differ in their last digits.
+DISTANCE_DECIMALS = 6
+
+
 def vendor_order() -> tuple[Column, ...]:
     """Most measured trips, larger distance (none last), name (binary, NULL last), code."""
     return (
         F.col("trip_count").desc(),
-        F.col("total_distance").desc_nulls_last(),
+        F.round("total_distance", DISTANCE_DECIMALS).desc_nulls_last(),
         F.col("vendor_name").asc_nulls_last(),
         F.col("vendor_id").asc(),
     )

@@ -6,6 +6,8 @@ blank lines, parses the decimal-comma numbers, and runs one lazy plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,21 @@ def analyse_ledger_file(spark: SparkSession, path: str, out: str, sep: str = ";"
     return write_table(L.portfolio_summary(loans), out)
 
 
+def load_ledger_files(spark: SparkSession, paths: str | Sequence[str], out: str, sep: str = ";") -> DataFrame:
+    """Typed loans of delimited ledger files with their columns in any order, written as a table at ``out``."""
+    return write_table(sources.typed_loans(sources.read_ledger_csv(spark, paths, sep)), out)
+
+
+def loan_averages_by_weight(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[str] = ("principal", "total_due", "outstanding"),
+    values: Sequence[str] = ("rate_pct", "term", "days_late"),
+) -> DataFrame:
+    """Portfolio averages of the value columns under each of the weight columns."""
+    return L.averages_by_weight(tables.loans(spark, data_dir), weights, values)
+
+
 def score_ledger_file(spark: SparkSession, path: str, out: str, sep: str = ";") -> DataFrame:
     """Score report job over a delimited ledger file, written as a table at ``out``."""
     loans = sources.typed_loans(sources.read_ledger_csv(spark, path, sep))

@@ -18,6 +18,9 @@ from ledgerfleet.sources.schemas import LEDGER_FIELDS, LEDGER_NUMERIC_FIELDS, LE
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# The pattern without its anchors: the SQL matches whole texts.
+_DECIMAL = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
+
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 
 
@@ -29,7 +32,7 @@ def _number(c: str) -> str:
     text = f"replace(trim(CAST({c} AS VARCHAR)), ',', '.')"
     value = f"TRY_CAST({text} AS DOUBLE)"
     return (
-        f"CASE WHEN regexp_full_match({text}, '{DECIMAL_PATTERN[1:-1]}') "
+        f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') "
         f"AND abs({value}) < 'inf'::DOUBLE THEN {value} END"
     )
 

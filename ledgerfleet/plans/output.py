@@ -1,14 +1,17 @@
-"""Where jobs publish their result tables and keep streaming checkpoints.
+"""Where jobs publish their result tables and streams keep theirs.
 
 The results folder is the session setting ``ledgerfleet.results.dir`` when
-present, else the session's warehouse folder; both name shared storage on a
-cluster. Streaming checkpoints live under ``spark.checkpoint.dir`` when the
-cluster names one, else under the results folder.
+present, else the session's warehouse folder; on a cluster it must name
+shared storage. Each run of a job writes to a new folder, so runs never
+overwrite each other and earlier results stay readable. A stream's tables
+and its checkpoint share one folder, so they are kept or lost together.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,32 +67,24 @@ def input_tag(*paths: str) -> str:
 
 
 def result_path(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Location of result table ``name`` computed from ``inputs``."""
-    return f"{results_dir(spark)}/{name}/{input_tag(*inputs)}"
+    """A new location for result table ``name`` computed from ``inputs``; later runs sort after earlier ones."""
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{results_dir(spark)}/{name}/{input_tag(*inputs)}/{run}"
+
+
+def stream_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The lasting folder of a job's stream over ``inputs``: its tables and its checkpoint."""
+    return f"{results_dir(spark)}/streams/{job}/{input_tag(*inputs)}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` (replacing it) and return the table.
+    """Write ``df`` as a Parquet table at ``path``, where nothing may be yet, and return the table.
 
     Returning a fresh read of the written table cuts the lineage: callers
     chain further work onto stored data instead of recomputing the job.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Write ``df`` into a partitioned table, replacing only the partitions it holds.
-
-    Re-running a job for some partitions replaces them instead of appending
-    a second copy, and leaves the other partitions alone.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfleet import sources
+from ledgerfleet.functions import YEAR_FOLDER, YEAR_SUFFIX
 from ledgerfleet.operators import quality, sketches
 from ledgerfleet.operators import trips as T
 from ledgerfleet.plans import tables
-from ledgerfleet.plans.output import ensure_checkpoint_dir, replace_partitions, result_path, write_table
+from ledgerfleet.plans.output import ensure_checkpoint_dir, result_path, write_table
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,11 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.trips(spark, data_dir)
 
 
+def read_named_trip_files(spark: SparkSession, path: str, year_pattern: str = YEAR_SUFFIX) -> DataFrame:
+    """Trips of JSON Lines files that carry the year in their names, whatever folder they are in."""
+    return sources.read_trip_files(spark, path, "json", year_pattern)
+
+
 def read_vendor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor lookup reduced to one row per code, with its name and row count."""
     return tables.registry(spark, data_dir).select(
@@ -133,10 +139,12 @@ def trips_in_busiest_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip of its year's busiest week.
 
     Two passes: the first finds one week per year, the second extracts the
-    trips with a semi join against that tiny table (broadcast at run time).
+    trips with a semi join against that table. It is written first: planned
+    from the trips, it would count as large and the trips would be shuffled.
     """
     trips = tables.trips(spark, data_dir)
-    busiest = T.busiest_weeks(T.vendor_week_matrix(trips))
+    source = tables.table_path(data_dir, "trip_records")
+    busiest = write_table(T.busiest_weeks(T.vendor_week_matrix(trips)), result_path(spark, "busiest_weeks", source))
     return T.trip_view(T.trips_in_weeks(trips, busiest))
 
 
@@ -270,6 +278,7 @@ def analyse_trip_files(
     answers_out: str,
     distances_out: str,
     fmt: str = "json",
+    year_pattern: str = YEAR_FOLDER,
 ) -> DataFrame:
     """Yearly trip job over trip files: answers and vendor distances as two tables.
 
@@ -278,7 +287,7 @@ def analyse_trip_files(
     answers and both results are computed from the stored copy, so the
     trips are scanned once. Returns the stored answers table.
     """
-    trips = sources.read_trip_files(spark, trips_path, fmt)
+    trips = sources.read_trip_files(spark, trips_path, fmt, year_pattern)
     registry = sources.vendor_registry(sources.read_vendor_table(spark, registry_path))
     matrix = write_table(T.vendor_week_matrix(trips), f"{answers_out.rstrip('/')}_matrix")
     write_table(T.distance_by_vendor(matrix, registry), distances_out)
@@ -331,7 +340,10 @@ def approx_distance_percentiles_by_vendor_year(spark: SparkSession, data_dir: st
 
 def trip_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured trips outside each vendor-year's 1st-99th percentile distance fences."""
-    return sketches.distance_outliers(tables.trips(spark, data_dir), tables.registry(spark, data_dir))
+    measured = T.registered_trips(T.measured_trips(tables.trips(spark, data_dir)), tables.registry(spark, data_dir))
+    # Written first, the fences have a known small size and the trips need no shuffle to meet them.
+    out = result_path(spark, "distance_fences", tables.table_path(data_dir, "trip_records"))
+    return sketches.distance_outliers(measured, write_table(sketches.distance_fences(measured), out))
 
 
 # ---------------------------------------------------------------- curated table
@@ -346,27 +358,25 @@ def curate_trips(trips: DataFrame, registry: DataFrame, methods: DataFrame) -> D
     return enriched.select(*CURATED_COLUMNS)
 
 
-def build_curated_table(spark: SparkSession, trips_path: str, registry_path: str, codes_path: str, out: str, fmt: str = "parquet") -> None:
+def build_curated_table(spark: SparkSession, trips_path: str, registry_path: str, codes_path: str, out: str, fmt: str = "parquet") -> DataFrame:
     """ETL: raw trip files into a table partitioned by year.
 
-    Re-running replaces the partitions of the years present in the input
-    instead of appending a second copy; other years are left as they are.
+    ``out`` must be a new folder: a run never touches the table of an earlier one.
     """
     trips = sources.read_trip_files(spark, trips_path, fmt)
     registry = sources.vendor_registry(sources.read_vendor_table(spark, registry_path))
     methods = sources.payment_methods(sources.read_payment_table(spark, codes_path))
-    replace_partitions(curate_trips(trips, registry, methods), out, ("year",))
+    return write_table(curate_trips(trips, registry, methods), out, ("year",)).select(*CURATED_COLUMNS)
 
 
 def trip_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the curated trips table and return it as stored."""
     trips_path = tables.table_path(data_dir, "trip_records")
     out = result_path(spark, "trips_curated", trips_path)
-    build_curated_table(
+    return build_curated_table(
         spark,
         trips_path,
         tables.table_path(data_dir, "vendor_registry"),
         tables.table_path(data_dir, "payment_codes"),
         out,
     )
-    return spark.read.parquet(out).select(*CURATED_COLUMNS)

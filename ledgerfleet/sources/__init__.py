@@ -11,7 +11,6 @@ from ledgerfleet.sources.schemas import (
     VENDOR_REGISTRY_SCHEMA,
     PAYMENT_CODES_SCHEMA,
     FEED_SCHEMA,
-    FEED_TRIP_SCHEMA,
 )
 from ledgerfleet.sources.loans import read_ledger_table, read_ledger_csv, typed_loans
 from ledgerfleet.sources.trips import (
@@ -40,7 +39,6 @@ __all__ = [
     "VENDOR_REGISTRY_SCHEMA",
     "PAYMENT_CODES_SCHEMA",
     "FEED_SCHEMA",
-    "FEED_TRIP_SCHEMA",
     "read_ledger_table",
     "read_ledger_csv",
     "typed_loans",

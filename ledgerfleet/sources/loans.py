@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfleet.functions import is_missing, missing_as_null, parse_decimal
+from ledgerfleet.sources.delimited import read_delimited
 from ledgerfleet.sources.schemas import (
     LEDGER_FIELDS,
     LEDGER_NUMERIC_FIELDS,
@@ -19,22 +22,15 @@ def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """The raw ledger as a delimited text file with a header line.
+def read_ledger_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ";") -> DataFrame:
+    """The raw ledger as delimited text files with a header line each.
 
-    Columns are bound by position to ``LEDGER_SCHEMA``: a leading row index,
-    then the thirteen fields. Every field is read as text, surrounding
-    spaces kept; nothing is inferred, so a single scan reads the file.
+    Columns are found by their names, so files may order them differently and
+    hold others. Every field is read as text, surrounding spaces kept; an empty
+    field is NULL. Raises ``ValueError`` when a file lacks a column.
     """
-    return (
-        spark.read.schema(LEDGER_SCHEMA)
-        .option("header", True)
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    rows = read_delimited(spark, path, LEDGER_SCHEMA.fieldNames(), sep)
+    return rows.withColumn("row_index", F.col("row_index").try_cast("long"))
 
 
 def blank_row(raw: DataFrame) -> "F.Column":

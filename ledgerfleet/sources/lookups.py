@@ -21,10 +21,11 @@ def read_vendor_table(spark: SparkSession, path: str) -> DataFrame:
 def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     """The vendor lookup as a comma-separated file with a header.
 
-    Every column is read as text (a zip code stays text). Spark's CSV reader
-    strips a UTF-8 byte-order mark and accepts CRLF line ends.
+    Columns are found by their names and read as text (a zip code stays
+    text). Spark's CSV reader strips a UTF-8 byte-order mark and accepts CRLF
+    line ends.
     """
-    return spark.read.schema(VENDOR_REGISTRY_SCHEMA).option("header", True).csv(path)
+    return spark.read.option("header", True).csv(path).select(*VENDOR_REGISTRY_SCHEMA.fieldNames())
 
 
 def vendor_registry(vendors: DataFrame) -> DataFrame:
@@ -45,8 +46,8 @@ def read_payment_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The payment lookup as a comma-separated file with a header."""
-    return spark.read.schema(PAYMENT_CODES_SCHEMA).option("header", True).csv(path)
+    """The payment lookup as a comma-separated file with a header, columns found by their names."""
+    return spark.read.option("header", True).csv(path).select(*PAYMENT_CODES_SCHEMA.fieldNames())
 
 
 def payment_methods(codes: DataFrame) -> DataFrame:
@@ -56,6 +57,6 @@ def payment_methods(codes: DataFrame) -> DataFrame:
     codes. Codes stay as written, trailing spaces and case included.
     """
     code = F.col("payment_type")
-    return codes.filter((code != "payment_type") & ~code.rlike("^[0-9]+$")).select(
+    return codes.filter((code != "payment_type") & ~code.rlike(r"^[0-9]+\z")).select(
         "payment_type", F.col("payment_lookup").alias("payment_method")
     )

@@ -89,21 +89,3 @@ FEED_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), False),
     ]
 )
-
-# Trip fields of a feed line. Every field is read as its raw JSON text so
-# that numbers sent as strings and values of the wrong JSON type can be told
-# apart from absent fields.
-FEED_TRIP_FIELDS = (
-    "vendor_id",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "passenger_count",
-    "trip_distance",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-)
-FEED_TRIP_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in FEED_TRIP_FIELDS]
-)

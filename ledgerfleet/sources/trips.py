@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfleet.functions import file_year, iso_week, written_date
+from ledgerfleet.functions import YEAR_FOLDER, file_year, iso_week, written_date
 from ledgerfleet.sources.schemas import TRIP_JSON_SCHEMA, TRIP_RECORD_SCHEMA
 
 SOURCE_COLUMNS = tuple(f.name for f in TRIP_RECORD_SCHEMA.fields)
@@ -35,7 +35,7 @@ def read_trip_json(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return raw.select(F.col("_metadata.file_path").alias("source_file"), *TRIP_JSON_SCHEMA.fieldNames())
 
 
-def with_trip_calendar(raw: DataFrame) -> DataFrame:
+def with_trip_calendar(raw: DataFrame, year_pattern: str = YEAR_FOLDER) -> DataFrame:
     """Add ``year`` (from the file name), ``pickup_date`` and ISO ``week``.
 
     The week is not moved into its ISO week-year: a 2019-12-31 pickup filed
@@ -43,14 +43,20 @@ def with_trip_calendar(raw: DataFrame) -> DataFrame:
     """
     pickup_date = written_date(F.col("pickup_datetime"))
     return raw.select(
-        file_year(F.col("source_file")).alias("year"),
+        file_year(F.col("source_file"), year_pattern).alias("year"),
         pickup_date.alias("pickup_date"),
         iso_week(pickup_date).alias("week"),
         *SOURCE_COLUMNS,
     )
 
 
-def read_trip_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Trips with calendar fields, from a Parquet table or JSON Lines files."""
+def read_trip_files(
+    spark: SparkSession, path: str, fmt: str = "parquet", year_pattern: str = YEAR_FOLDER
+) -> DataFrame:
+    """Trips with calendar fields, from a Parquet table or JSON Lines files.
+
+    ``year_pattern`` finds the year in a file's path by its first group; trips
+    of files that it does not match have no year.
+    """
     raw = read_trip_records(spark, path) if fmt == "parquet" else read_trip_json(spark, path)
-    return with_trip_calendar(raw)
+    return with_trip_calendar(raw, year_pattern)

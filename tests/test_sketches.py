@@ -6,6 +6,7 @@ import math
 import random
 
 from ledgerfleet.operators import quality, sketches
+from ledgerfleet.operators.trips import registered_trips
 from ledgerfleet.sources import LEDGER_SCHEMA, TRIP_RECORD_SCHEMA, typed_loans, vendor_registry, with_trip_calendar
 
 
@@ -79,7 +80,8 @@ def test_distance_outliers_flag_trips_outside_the_fences(spark):
         rows.append(tuple(rec[f] for f in fields))
     trips = with_trip_calendar(spark.createDataFrame(rows, TRIP_RECORD_SCHEMA))
     registry = vendor_registry(spark.createDataFrame([("AA", "A")], "vendor_id string, name string"))
-    r = sketches.distance_outliers(trips, registry).first()
+    measured = registered_trips(trips, registry)
+    r = sketches.distance_outliers(measured, sketches.distance_fences(measured)).first()
     flagged = [d for d in distances if d < r.low_fence or d > r.high_fence]
     assert r.measured_trips == len(distances)
     assert r.outlier_trips == len(flagged) >= 2

@@ -8,9 +8,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerfleet import sources
+from ledgerfleet.functions import YEAR_SUFFIX
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.trip_jobs import CURATED_COLUMNS, build_curated_table
 
@@ -74,19 +77,51 @@ def test_lookup_csvs_with_bom_and_crlf(spark, tmp_path):
     assert methods == {"CA": "Cash", "FREE ": "No Charge"}
 
 
-def test_curated_table_rerun_replaces_partitions(spark, small_dir, tmp_path):
+def test_curated_table_is_partitioned_by_year_and_never_overwritten(spark, small_dir, tmp_path):
     out = str(tmp_path / "curated")
     trips_path = tables.table_path(small_dir, "trip_records")
     registry_path = tables.table_path(small_dir, "vendor_registry")
     codes_path = tables.table_path(small_dir, "payment_codes")
     build_curated_table(spark, trips_path, registry_path, codes_path, out)
     first = spark.read.parquet(out).count()
-    build_curated_table(spark, trips_path, registry_path, codes_path, out)
+    with pytest.raises(AnalysisException):
+        build_curated_table(spark, trips_path, registry_path, codes_path, out)
     assert spark.read.parquet(out).count() == first == tables.raw_trips(spark, small_dir).count()
     years = sorted(r.year for r in spark.read.parquet(out).select("year").distinct().collect())
     assert len(years) > 1
     partitions = sorted(name for name in os.listdir(out) if name.startswith("year="))
     assert partitions == sorted(f"year={y}" for y in years)
     curated = spark.read.parquet(out).select(*CURATED_COLUMNS)
-    assert curated.filter(F.col("registered") & F.col("vendor_name").isNull()).count() <= curated.count()
+    known = {r.vendor_id for r in tables.registry(spark, small_dir).collect()}
+    assert all(r.registered == (r.vendor_id in known) for r in curated.select("vendor_id", "registered").collect())
     assert curated.filter(~F.col("registered") & F.col("vendor_name").isNotNull()).count() == 0
+
+
+def test_ledger_files_are_read_by_their_headers(spark, tmp_path):
+    fields = sources.LEDGER_SCHEMA.fieldNames()
+    row = dict.fromkeys(fields, "")
+    rows = [row | {"row_index": "1", "principal": "10,5", "term": "12", "segment": ' a;"b"\nc '}]
+    rows.append(row | {"row_index": "2", "principal": "7", "state_code": "SP"})
+
+    def write(name, order, own):
+        quoted = ['"' + own.get(field, "x").replace('"', '""') + '"' if own.get(field, "x") else "" for field in order]
+        (tmp_path / name).write_text(";".join(order) + "\n" + ";".join(quoted) + "\n")
+
+    write("a.csv", fields, rows[0])
+    write("b.csv", ["remark", *reversed(fields)], rows[1])
+    found = {r.row_index: r for r in sources.typed_loans(sources.read_ledger_csv(spark, str(tmp_path))).collect()}
+    assert (found[1].principal, found[1].term, found[1].segment) == (10.5, 12.0, ' a;"b"\nc ')
+    assert (found[2].principal, found[2].term, found[2].state_code) == (7.0, None, "SP")
+
+    write("c.csv", [field for field in fields if field != "term"], rows[0])
+    with pytest.raises(ValueError, match="c.csv has no column term"):
+        sources.read_ledger_csv(spark, str(tmp_path))
+
+
+def test_the_year_can_come_from_the_end_of_a_file_name(spark, tmp_path):
+    for name in ("trips-2019.json", "rides-2018-x.json", "2017-trips-2020.json"):
+        (tmp_path / name).write_text('{"vendor_id": "AA", "pickup_datetime": "2019-01-07"}\n')
+    trips = sources.read_trip_files(spark, str(tmp_path), "json", YEAR_SUFFIX)
+    assert {os.path.basename(r.source_file): (r.year, r.week) for r in trips.collect()} == {
+        "trips-2019.json": (2019, 2), "rides-2018-x.json": (None, 2), "2017-trips-2020.json": (2020, 2),
+    }

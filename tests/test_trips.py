@@ -5,6 +5,8 @@ Every trip and vendor in this module is made up for the tests.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerfleet.operators import quality
 from ledgerfleet.operators import trips as T
 from ledgerfleet.sources import TRIP_RECORD_SCHEMA, payment_methods, vendor_registry, with_trip_calendar
@@ -118,6 +120,8 @@ def test_duplicate_report_counts_copies_per_file(spark):
     report = {r.source_file: (r.rows, r.distinct_rows, r.extra_copies) for r in quality.trip_duplicate_report(raw).collect()}
     assert sum(v[0] for v in report.values()) == 5
     assert report["rides/2019/batch-00000.jsonl"] == (2, 2, 0)
+    same_file = raw.filter("vendor_id = 'AA'").withColumn("source_file", F.lit("rides/2019/a.jsonl"))
+    assert [tuple(r) for r in quality.trip_duplicate_report(same_file).select("rows", "distinct_rows", "extra_copies").collect()] == [(3, 1, 2)]
 
 
 def test_growth_uses_the_previous_calendar_year(spark):
@@ -129,3 +133,16 @@ def test_growth_uses_the_previous_calendar_year(spark):
     reg = registry_table(spark, [("AA", "A")])
     growth = {r.year: (r.prev_trip_count, r.growth) for r in T.vendor_yearly_growth(T.vendor_week_matrix(with_trip_calendar(raw)), reg).collect()}
     assert growth == {2018: (None, None), 2020: (None, None), 2021: (1, 2.0)}
+
+
+def test_ties_between_vendors_do_not_depend_on_the_order_of_addition(spark):
+    # Added up in these orders, the distances differ in their last digit.
+    rows = [(2019, "ZZ", "2019-01-07", d) for d in (0.1, 0.2, 0.3)] + [(2019, "AA", "2019-01-07", d) for d in (0.3, 0.2, 0.1)]
+    trips = with_trip_calendar(trips_table(spark, rows).coalesce(1))
+    registry = registry_table(spark, [("ZZ", "Zed"), ("AA", "Alpha")])
+    assert [r.vendor_name for r in T.top_vendors(T.vendor_week_matrix(trips), registry).collect()] == ["Alpha"]
+
+
+def test_empty_vendor_codes_count_as_codes(spark):
+    trips = with_trip_calendar(trips_table(spark, [(2019, v, "2019-01-07", 1.0) for v in ("", "a", "b", None)]))
+    assert [r.vendors for r in quality.approx_vendors_per_week(trips).collect()] == [3]
