@@ -10,9 +10,10 @@ from __future__ import annotations
 import functools
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark import TaskContext
@@ -23,11 +24,13 @@ from ledgerfleet.llm.workers import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+WORD_END = "</w>"
 OPEN_SEQUENCES = 512
 
 # The word cache of a worker process is emptied at this many words.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
+TEXTS_AT_ONCE = 256
 
 PIECES = "piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
@@ -78,30 +81,57 @@ def _word_cache(definition: str) -> dict[str, bytes]:
     return {}
 
 
-def _packed(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+@functools.lru_cache(maxsize=2)
+def _ends_word(definition: str) -> np.ndarray:
+    """For each id, whether its token ends a word."""
+    tokenizer = _tokenizer(definition)
+    names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return np.array([(name or "").endswith(WORD_END) for name in names])
+
+
+def _learn(words: set[str], definition: str, known: dict[str, bytes]) -> None:
+    """Add words to the cache, encoding each stem once for all its capitals and closing marks.
+
+    A full stop or comma after a letter always starts a new token, and the
+    tokenizer lower-cases its input. Stems of letters alone are encoded as one
+    text and told apart by the tokens that end a word.
+    """
+    tokenizer, stems, others = _tokenizer(definition), {}, {"", *words}
+    for word in words:
+        stem = word.rstrip(".,")
+        if stem.isalpha():
+            stems[word] = stem.lower() if stem.isascii() else stem, word[len(stem) :]
+    plain = [stem for stem in {stem for stem, _ in stems.values()} if stem not in known]
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+    ends = (4 * (np.flatnonzero(_ends_word(definition)[ids]) + 1)).tolist() if plain else []
+    if len(ends) == len(plain):  # else the tokenizer knows fewer letters than Python does
+        packed = ids.tobytes()
+        known.update({stem: packed[a:b] for stem, a, b in zip(plain, [0, *ends], ends, strict=False)})
+        others = {"", *(marks for _, marks in stems.values()), *(words - stems.keys())}
+    new = [word for word in others if word not in known]
+    for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        known[word] = np.array(encoding.ids, "<u4").tobytes()
+    known.update({word: known[stem] + known[marks] for word, (stem, marks) in stems.items() if word not in known})
 
 
 def encode_words(definition: str, texts: list[str | None]) -> Iterator[bytes]:
-    """Packed ids of each text, for a tokenizer that drops white space and never joins words across it.
+    """Packed ids of each text, for a tokenizer that lower-cases, drops white space and never joins words across it.
 
     Words between spaces and line ends are encoded once and looked up from
     then on, which gives the ids of the whole text at a fraction of the time.
     """
-    tokenizer, known = _tokenizer(definition), _word_cache(definition)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    for text in texts:
-        words = (text or "").replace("\n", " ").split(" ")
-        if new := list({word for word in words if word not in known}):
-            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = _packed(encoding.ids)
-            yield b"".join(map(known.__getitem__, words))
-            for word in new:
-                if len(word) > CACHED_WORD_CHARS:
-                    del known[word]
-        else:
+    known = _word_cache(definition)
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts[first : first + TEXTS_AT_ONCE]]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = {word for words in split for word in words if word not in known}
+        _learn(new, definition, known)
+        for words in split:
             yield b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > CACHED_WORD_CHARS:
+                known.pop(word, None)
 
 
 def pack_documents(
