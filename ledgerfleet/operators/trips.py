@@ -417,3 +417,27 @@ def weekly_payment_methods(trips: DataFrame, methods: DataFrame) -> DataFrame:
         .groupBy("year", "week", "payment_method")
         .agg(F.sum("_n").alias("trip_count"))
     )
+
+
+def revenue(trips: DataFrame, registry: DataFrame, methods: DataFrame) -> DataFrame:
+    """Money taken in per year, registered vendor and payment method, each trip counted once.
+
+    Rows equal in every source field are one trip filed more than once. They
+    are reduced within each task first, so a row repeated a great many times
+    is dealt out once per task. Sums skip NULLs and are NULL without a value.
+    """
+    distinct = registered_trips(trips, registry).select("year", *TRIP_RECORD_SCHEMA.fieldNames()).distinct()
+    sums = {
+        "fares": "fare_amount",
+        "surcharges": "surcharge",
+        "tips": "tip_amount",
+        "tolls": "tolls_amount",
+        "total": "total_amount",
+    }
+    by_code = distinct.groupBy("year", "vendor_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("trip_count"), *(F.sum(column).alias(name) for name, column in sums.items())
+    )
+    named = with_vendor_name(with_payment_method(by_code, methods), registry)
+    return named.groupBy("year", "vendor_id", "vendor_name", "payment_method").agg(
+        F.sum("trip_count").alias("trip_count"), *(F.sum(name).alias(name) for name in sums)
+    )

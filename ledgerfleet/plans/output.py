@@ -88,3 +88,18 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Write ``df`` into a lasting partitioned table, replacing only the partitions it holds, and return the table.
+
+    Re-running a job for some partitions replaces them instead of appending
+    a second copy, and leaves the other partitions alone.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return df.sparkSession.read.parquet(path)

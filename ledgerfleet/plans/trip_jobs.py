@@ -16,7 +16,7 @@ from ledgerfleet.functions import YEAR_FOLDER, YEAR_SUFFIX
 from ledgerfleet.operators import quality, sketches
 from ledgerfleet.operators import trips as T
 from ledgerfleet.plans import tables
-from ledgerfleet.plans.output import ensure_checkpoint_dir, result_path, write_table
+from ledgerfleet.plans.output import ensure_checkpoint_dir, replace_partitions, result_path, write_table
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +301,14 @@ def payment_method_mix_by_vendor(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def trip_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each registered vendor took in per year and payment method, written as a table."""
+    report = T.revenue(
+        tables.trips(spark, data_dir), tables.registry(spark, data_dir), tables.payment_methods(spark, data_dir)
+    )
+    return write_table(report, result_path(spark, "trip_revenue", tables.table_path(data_dir, "trip_records")))
+
+
 def weekly_trips_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly trips split by payment method."""
     return T.weekly_payment_methods(tables.trips(spark, data_dir), tables.payment_methods(spark, data_dir))
@@ -361,12 +369,14 @@ def curate_trips(trips: DataFrame, registry: DataFrame, methods: DataFrame) -> D
 def build_curated_table(spark: SparkSession, trips_path: str, registry_path: str, codes_path: str, out: str, fmt: str = "parquet") -> DataFrame:
     """ETL: raw trip files into a table partitioned by year.
 
-    ``out`` must be a new folder: a run never touches the table of an earlier one.
+    Run again with the same ``out``, it replaces the partitions of the years
+    present in the input instead of appending a second copy; other years are
+    left as they are.
     """
     trips = sources.read_trip_files(spark, trips_path, fmt)
     registry = sources.vendor_registry(sources.read_vendor_table(spark, registry_path))
     methods = sources.payment_methods(sources.read_payment_table(spark, codes_path))
-    return write_table(curate_trips(trips, registry, methods), out, ("year",)).select(*CURATED_COLUMNS)
+    return replace_partitions(curate_trips(trips, registry, methods), out, ("year",)).select(*CURATED_COLUMNS)
 
 
 def trip_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:

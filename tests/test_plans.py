@@ -63,3 +63,17 @@ def test_lookups_are_broadcast_while_small(spark, small_dir):
     df = trip_jobs.trips_with_vendor_name(spark, small_dir)
     df.collect()
     assert "BroadcastHashJoin" in plan_of(df)
+
+
+def test_trips_are_not_shuffled_to_meet_small_stored_tables(spark, medium_dir):
+    """With a limit below the size of the trips and above that of the small table, the join needs no exchange."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        weeks = plan_of(trip_jobs.trips_in_busiest_weeks(spark, medium_dir))
+        outliers = plan_of(trip_jobs.trip_distance_outliers(spark, medium_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in weeks and "SortMergeJoin" not in weeks
+    assert "BroadcastHashJoin" in outliers and "SortMergeJoin" not in outliers
+    assert "Exchange hashpartitioning" not in weeks
