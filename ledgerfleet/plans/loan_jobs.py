@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerfleet import sources
 from ledgerfleet.operators import loans as L
-from ledgerfleet.operators import models, quality, search, sketches
+from ledgerfleet.operators import models, quality, search, sketches, traits
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.output import result_path, write_table
 
@@ -154,6 +154,17 @@ def payer_profile(spark: SparkSession, data_dir: str, label: str = "bad") -> Dat
     return L.payer_profile(tables.loans(spark, data_dir), label)
 
 
+def payer_trait_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more common each trait is among bad payers, by lateness and by loss; written as a table."""
+    source = tables.table_path(data_dir, "loan_ledger")
+
+    def store(df: DataFrame) -> DataFrame:
+        return write_table(df, result_path(spark, "payer_trait_steps", source))
+
+    report = traits.payer_traits(tables.loans(spark, data_dir), store)
+    return write_table(report, result_path(spark, "payer_traits", source))
+
+
 def score_validation(spark: SparkSession, data_dir: str, width: int = 100) -> DataFrame:
     """Loans, bad rate and loss ratio per band of the new and the prior score."""
     return L.score_validation(tables.loans(spark, data_dir), width)
