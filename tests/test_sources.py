@@ -122,4 +122,4 @@ def test_the_year_can_come_from_the_end_of_a_file_name(spark, tmp_path):
     trips = sources.read_trip_files(spark, str(tmp_path), "json", YEAR_SUFFIX)
     assert {os.path.basename(r.source_file): (r.year, r.week) for r in trips.collect()} == {
         "trips-2019.json": (2019, 2), "rides-2018-x.json": (None, 2), "2017-trips-2020.json": (2020, 2),
-    }
+    }
