@@ -15,7 +15,7 @@ from ledgerfleet.llm.token_counts import count_line_tokens
 ODD_TEXTS = [
     None, "", " ", "\n\n", "it's  John's\t\tcar...", "été à Zürich 12345", "日本語のテキスト 🙂 x", "<|endoftext|> is text",
     "a" * 3000, "word " * 400, " " * 900 + "x",
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from ledgerfleet.llm.packing import END_OF_DOCUMENT, OpenSequences, encode_words
 TEXTS = [
     None, "", "  \n ", "Then, the End. THE end... isn't it?", "Été à l'école, ÉTÉ. Straße", "日本 12,5 a.b,c", "x" * 300,
     "İstanbul ΣΟΦΟΣ σοφός", "été 가 ²½ a\x1cb c", "<|endoftext|> <|ENDOFTEXT|>.", "long text. " * 2500,
-]
+]
 
 
 @pytest.fixture(scope="module")

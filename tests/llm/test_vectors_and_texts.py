@@ -47,7 +47,7 @@ def test_fingerprints_estimate_likeness_and_containment(spark):
         "alike", "within", fingerprints.likeness(a, b).alias("likeness"), fingerprints.containment(b, a).alias("part"),
         (fingerprints.fingerprint(a) == fingerprints.fingerprint(b)).alias("equal"),
         F.size(fingerprints.merged(a, b)).alias("merged"), F.size(a).alias("size_a"),
-    )
+    )
     for row in found.collect():
         assert abs(row.likeness - row.alike) < 0.05 and abs(row.part - row.within) < 0.05
         assert row.equal == (row.alike == 1.0) and row.merged >= row.size_a
@@ -59,7 +59,7 @@ def test_licences_are_found_whatever_their_case_punctuation_and_spelling(spark):
         "Copyright (c) 2020 A. Writer\n\n" + mit.upper().replace("SUBLICENSE", "sub-licence"),
         "First line.\nreleased under the MIT Licence\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.",
         mit + " But not on Sundays.", None, "", "...",
-    ]
+    ]
     docs = spark.createDataFrame([(i if i != 4 else None, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, digest string")
     found = {row.doc_id: row for row in license_scan.find_licenses(docs, license_scan.known_licenses(spark)).collect()}
     assert len(found) == len(texts)
