@@ -48,3 +48,8 @@ def feed_path(data_dir: str) -> str:
 def feed_source(data_dir: str) -> FeedSource:
     """The feed files of a data folder: the ``trip_feed`` table's file(s)."""
     return FeedSource(folder=data_dir.rstrip("/"), pattern="trip_feed.parquet")
+
+
+def feed_files_source(data_dir: str) -> FeedSource:
+    """The lines that were delivered as files: the ``trip_feed_files`` table's file(s)."""
+    return FeedSource(folder=data_dir.rstrip("/"), pattern="trip_feed_files.parquet", offset="line_id")
