@@ -36,7 +36,7 @@ BANDS = REGISTERS // BAND_REGISTERS
 ESTIMATE_MARGIN = 0.2
 
 COMPARED_ROWS = 1000
-TASK_ROWS = 20_000
+TASK_ROWS = 2000
 
 _random = np.random.default_rng(11)
 # The order in which an empty register looks for a filled one to copy.
@@ -164,12 +164,24 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
     )
 
 
-def unsettled_pairs(members: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of different components that share a band and may be similar by their sketches.
+def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many hashes of ``own`` each of the other sorted sets holds."""
+    ends = np.cumsum([len(other) for other in others])
+    values = np.concatenate(others)
+    found = own[np.searchsorted(own, values).clip(max=len(own) - 1)] == values
+    return np.diff(np.append(0, np.cumsum(found)[ends - 1]))
 
-    ``members`` holds band, id and component. A band's members are compared in
-    squares of at most about 1000 by 1000, so a band of any size is spread over
-    tasks, and only pairs that may be similar leave a task.
+
+def unsettled_links(members: DataFrame, compared: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links (a, b) between members of a band that are still in different components.
+
+    ``members`` holds band, its first id, id and component, ``compared`` the
+    sketch and text of each id. Bands with one first id mostly have the same
+    members, who meet once. Members of larger bands meet in squares of about
+    1000 by 1000 a band, so a band of any size is spread over tasks. Each member
+    is compared with those that share a band and may be similar by their
+    sketches, in full and within the task; of its links to one component, one
+    leaves the task.
     """
     sizes = members.groupBy("band").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
@@ -177,31 +189,41 @@ def unsettled_pairs(members: DataFrame, sketches: DataFrame, least: float) -> Da
     # A band of two was settled when its second member was compared with its first.
     open_bands = stored(sizes.filter("size > 2 and low < high").select("band", "size"), "open-bands")
     parts = F.ceil(F.col("size") / COMPARED_ROWS).cast("int")
-    spread = (
+    squares = (
         members.join(open_bands, "band")
         .withColumns({"parts": parts, "own": F.pmod(F.xxhash64("id"), parts).cast("int")})
+        .select("first", "parts", "own", "id", "component")
+        .distinct()
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component")
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    spread = stored(spread, "open-band-members")
-    tasks = -(-spread.count() // TASK_ROWS) or 1
+    squares = stored(squares.drop("other"), "open-band-members")
+    tasks = -(-squares.count() // TASK_ROWS) or 1
+    least = percent / 100 - ESTIMATE_MARGIN
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for (_, low, high), square in rows.groupby(["band", "low", "high"], sort=False):
-            left, right = square[square["own"] == low], square[square["own"] == high]
-            registers, ids, groups = _sketches(right["sketch"]), right["id"].to_numpy(), right["component"].to_numpy()
-            for row in left.itertuples():
-                near = (estimated_similarity(_sketches([row.sketch]), registers) >= least) & (groups != row.component)
-                near &= (ids > row.id) if low == high else True
-                found += [(min(row.id, i), max(row.id, i)) for i in ids[near]]
+        for (*_, low, high), square in rows.groupby(["first", "parts", "low", "high"], sort=False):
+            sketches, ids, groups = _sketches(square["sketch"]), square["id"].to_numpy(), square["component"].to_numpy()
+            sets = list(shingle_sets(*text_bytes(pa.array(square["text"], pa.large_string())), words))
+            keys = band_keys(sketches)
+            left, right = (np.flatnonzero(square["own"] == own) for own in (low, high))
+            for i in left:
+                near = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) | (low != high))]
+                near = near[(keys[near] == keys[i]).any(axis=1)]
+                near = near[estimated_similarity(sketches[i], sketches[near]) >= least]
+                if len(near):
+                    shared = _overlaps(sets[i], [sets[j] for j in near])
+                    total = len(sets[i]) + np.array([len(sets[j]) for j in near]) - shared
+                    linked = near[100 * shared >= percent * total]
+                    _, first = np.unique(groups[linked], return_index=True)
+                    found += [(ids[i], j) for j in ids[linked[first]]]
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
     return (
-        spread.join(sketches, "id")
-        .groupBy(F.pmod(F.xxhash64("band", "low", "high"), F.lit(tasks)).alias("task"))
+        squares.join(compared, "id")
+        .groupBy(F.pmod(F.xxhash64("first", "parts", "low", "high"), F.lit(tasks)).alias("task"))
         .applyInPandas(compare, "a long, b long")
-        .distinct()
     )
 
 
@@ -240,22 +262,19 @@ def near_duplicates(
         "first-copies",
     )
     sketches = usable.join(copies, "content", "left").filter("first is null or first = id").select("id", "sketch")
-    least = percent / 100 - ESTIMATE_MARGIN
 
     bands = banded(sketches)
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     members = stored(bands.join(stored(shared.select("band", "first"), "shared-bands"), "band"), "band-members")
-    compared = stored(members.select("id").distinct(), "compared-ids")
-    sketches = stored(sketches.join(compared, "id"), "compared-sketches")
-    texts = stored(rows.join(compared, "id").select("id", "text"), "compared-texts")
+    in_bands = stored(members.select("id").distinct(), "compared-ids")
+    compared = stored(rows.join(sketches, "id").join(in_bands, "id").select("id", "sketch", "text"), "compared")
 
     stars = members.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    stars = stored(similar_sketches(stars, sketches, least), "star-pairs")
-    links = stored(similar_texts(stars, texts, percent, words), "star-links")
+    stars = stored(similar_sketches(stars, compared.select("id", "sketch"), percent / 100 - ESTIMATE_MARGIN), "star-pairs")
+    links = stored(similar_texts(stars, compared.select("id", "text"), percent, words), "star-links")
     joined = components(links)
-    grouped = members.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    rest = unsettled_pairs(grouped, sketches, least)
-    more = stored(similar_texts(rest, texts, percent, words), "other-links")
+    grouped = members.join(joined, "id", "left").select("band", "first", "id", F.coalesce("component", "id").alias("component"))
+    more = stored(unsettled_links(grouped, compared, percent, words), "other-links")
     if not more.isEmpty():
         joined = components(links.unionByName(more))
     return (
