@@ -7,6 +7,7 @@ whole by its digest. Plain column expressions, nothing leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,31 @@ from pyspark.sql import functions as F
 
 from ledgerfleet.llm.workers import stored
 
+# Files named by licence, with "_" before what tells two wordings of one licence
+# apart. The first paragraph of each is the licence's title.
 LICENSE_TEXTS = Path(__file__).with_name("licenses")
 
+# Other titles that copies of a licence carry.
+TITLES = {
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "New BSD License", "BSD License"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "MIT": ["The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "Zlib": ["The zlib License", "zlib/libpng License"],
+}
+
+# The GNU licences hold their publisher's address, which has changed.
+ADDRESS = r"51 Franklin St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+# What follows these words tells how to apply the licence; many copies end here.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Sentences by which works name their licence.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -59,9 +83,22 @@ def canonical_digest(text: Column) -> Column:
     return F.coalesce(F.sha2(canonical(text).cast("binary"), 256), F.lit(""))
 
 
+def license_forms(name: str, text: str) -> set[str]:
+    """The forms in which a licence text is passed on: with and without its title, its appendix and its blanks."""
+    title, body = text.split("\n\n", 1)
+    bodies = {body, re.sub(r"(?m)^.*\[yyyy\].*$", "", body)}
+    if END_OF_TERMS in body:
+        bodies.add(body.partition(END_OF_TERMS)[0] + END_OF_TERMS)
+    if name.startswith("BSD"):  # its conditions are numbered or marked by signs
+        bodies.add(re.sub(r"(?m)^[0-9]\.", "*", body))
+    bodies |= {re.sub(ADDRESS, address, body) for body in bodies for address in ADDRESSES}
+    return {f"{head}\n\n{body}" for head in ("", title, *TITLES.get(name, [])) for body in bodies}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """license_id, text: the licence texts and notices that come with the library."""
-    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(LICENSE_TEXTS.glob("*.txt"))]
+    files = [(path.stem.partition("_")[0], path.read_text("utf-8")) for path in sorted(LICENSE_TEXTS.glob("*.txt"))]
+    texts = [(name, form) for name, text in files for form in sorted(license_forms(name, text))]
     notices = [(name, notice) for name, own in NOTICES.items() for notice in own]
     return spark.createDataFrame(texts + notices, "license_id string, text string")
 

@@ -53,6 +53,26 @@ def test_fingerprints_estimate_likeness_and_containment(spark):
         assert row.equal == (row.alike == 1.0) and row.merged >= row.size_a
 
 
+def test_whole_licence_files_are_found_with_and_without_title(spark):
+    def text(name):
+        return (license_scan.LICENSE_TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+
+    mit, isc = (text(name).split("\n\n", 1)[1] for name in ("MIT", "ISC"))
+    files = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{mit}"),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Writer\n\n{mit}"),
+        ("MIT", mit),
+        ("ISC", f"ISC License\n\nCopyright (c) 2020, A. Writer\n\n{isc}"),
+        ("Apache-2.0", text("Apache-2.0").replace("[yyyy] [name of copyright owner]", "2020 A. Writer")),
+        ("GPL-2.0", text("GPL-2.0").partition("How to Apply These Terms to Your New Programs\n\n  If you")[0].rpartition("\n\n")[0]),
+        *((name, text(name)) for name in ("Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")),
+        (None, mit + " And more."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [row.license_id for row in found] == [name for name, _ in files]
+
+
 def test_licences_are_found_whatever_their_case_punctuation_and_spelling(spark):
     mit = (license_scan.LICENSE_TEXTS / "MIT.txt").read_text(encoding="utf-8")
     texts = [
