@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, language_id, license_scan, near_duplicates, packing, repeated_spans, token_counts, vector_search, warc
+from ledgerfleet.llm import byte_bpe, clustering, language_id, license_scan, near_duplicates, packing, repeated_spans, token_counts, vector_search, warc
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -80,14 +80,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+def _whole_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings with finite components only, each component in steps of 1/256."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = (
+    return (
         _table(spark, data_dir, "embeddings")
         .filter(finite)
         .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+    vectors = _whole_vectors(spark, data_dir)
     return vector_search.exact_top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
 
 
@@ -117,3 +122,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every 64-component vector in steps of 1/256, with its cluster's spread and centroid digest."""
+    vectors = _whole_vectors(spark, data_dir).filter(F.size("vector") == 64)
+    found = clustering.cluster_vectors(vectors, clusters=40, rounds=5)
+    centroids = spark.createDataFrame(
+        [(i, ",".join(map(str, centroid))) for i, centroid in enumerate(found.centroids)], "cluster int, centroid string"
+    )
+    inertia = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster, so a window over all of them is small.
+    everywhere = F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))).alias("inertia")
+    totals = inertia.select("*", everywhere).join(centroids, "cluster")
+    return found.assigned.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
+    )

@@ -55,6 +55,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class ScratchTables:
+    """Intermediate tables of one run in a new shared folder, each dropped once nothing reads it any more.
+
+    Jobs of many rounds so keep only the tables of the latest ones on disk.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.folder = shared_folder(spark, job)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as the table ``name`` and read back; a name is used once."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this run stored; no table read later may depend on them."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the n + 1 offsets between them; a null is an empty text."""
     filled = pc.fill_null(texts.cast(pa.large_binary()), b"")
