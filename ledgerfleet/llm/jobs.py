@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, clustering, language_id, license_scan, near_duplicates, packing, repeated_spans, token_counts, vector_search, warc
+from ledgerfleet.llm import byte_bpe, clustering, filter_audit, language_id, license_scan, near_duplicates, packing, repeated_spans, token_counts, vector_search, warc
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -138,3 +138,9 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.assigned.join(F.broadcast(totals), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
     )
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order of the five, per language."""
+    docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_orders(filter_audit.failure_cells(docs, labels), "ABCDE")
