@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm import byte_bpe, clustering, filter_audit, language_id, license_scan, near_duplicates, packing, repeated_spans, token_counts, vector_search, warc
+from ledgerfleet.llm import (
+    byte_bpe,
+    clustering,
+    filter_audit,
+    jaccard_join,
+    language_id,
+    license_scan,
+    near_duplicates,
+    packing,
+    repeated_spans,
+    token_counts,
+    vector_search,
+    warc,
+)
 from ledgerfleet.llm.workers import shared_folder
 
 
@@ -144,3 +157,8 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five document filters removes in every order of the five, per language."""
     docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
     return filter_audit.audit_orders(filter_audit.failure_cells(docs, labels), "ABCDE")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group that similar shingle sets link it to, no link left out."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))

@@ -11,6 +11,7 @@ import pytest
 
 from ledgerfleet.llm.components import components
 from ledgerfleet.llm.near_duplicates import estimated_similarity, hyperminhash, near_duplicates
+from ledgerfleet.llm.workers import ScratchTables
 
 
 def shingles(text: str | None) -> frozenset:
@@ -88,3 +89,18 @@ def test_components_follow_long_chains_and_hubs(spark):
     links = [pair if chance.random() < 0.5 else pair[::-1] for pair in links]
     found = {row.id: row.component for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == smallest_reachable({i for pair in links for i in pair}, links)
+
+
+def test_long_chains_of_ascending_ids_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    store = ScratchTables.store
+
+    def counted(self, df, name):
+        rounds.extend([name] * name.startswith("merged-"))
+        return store(self, df, name)
+
+    monkeypatch.setattr(ScratchTables, "store", counted)
+    chain = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    found = components(chain)
+    assert found.count() == 1001 and found.filter("component <> 0").isEmpty()
+    assert len(rounds) <= 12
