@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerfleet.llm.workers import ScratchTables
+from ledgerfleet.llm.workers import ScratchTables, likely_among
 
 BLOCK_ROWS = 1000
 TASK_ROWS = 2000
@@ -66,26 +68,32 @@ def _every(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), (F.col(parts) - 1).cast("int")))
 
 
+Block = pd.DataFrame
+
+
 def links_between_components(
     members: DataFrame,
-    details: DataFrame,
+    points: DataFrame,
+    texts: DataFrame,
     percent: int,
-    search: Callable[[pd.DataFrame, pd.DataFrame], list[tuple[int, int]]],
+    screen: Callable[[Block, Block], tuple[np.ndarray, np.ndarray]],
+    search: Callable[[Block, Block], list[tuple[int, int]]],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Links (a, b) that join components within groups of documents that may be similar.
 
     ``members`` has group, id, component and size (of the document's set),
-    ``details`` what ``search`` needs of each id. Members of one component need
-    not meet, so the group's largest component stays where it is, and only the
-    members outside it, the strays, are brought to the others. Sets whose sizes
-    differ by more than ``percent`` allows can't be linked and don't meet either.
-    Both sides are dealt into blocks of about ``block_rows``: a group of any size
-    is spread over tasks, and one stray copies no other member.
-
-    ``search`` gets the strays and the others of one block (id, component and the
-    details) and returns the links it finds; it may leave out pairs of strays of
-    which the second has the smaller id, as they meet again the other way round.
+    ``points`` and ``texts`` what ``screen`` and ``search`` need of each id. Members
+    of one component need not meet, so the group's largest component stays where it
+    is, and only the members outside it, the strays, are brought to the others. Sets
+    whose sizes differ by more than ``percent`` allows don't meet either. Both sides
+    are dealt into blocks of about ``block_rows``: a group of any size is spread over
+    tasks, and one stray copies no other member.
+
+    Both functions get the strays and the others of a block (id, component and the
+    details). ``screen`` tells which rows of each may have a link at all; only their
+    texts are fetched. ``search`` returns the links. Of a stray's links to one
+    component, one is enough.
     """
     tables = ScratchTables(members.sparkSession, "open-groups")
     sizes = members.groupBy("group", "component").agg(F.count("*").alias("size"))
@@ -119,21 +127,31 @@ def links_between_components(
             )
         )
     )
-    cell = ["group", "step", "part", "stray_part"]
     rows = tables.store(rows, "dealt")
-    tasks = -(-rows.count() // TASK_ROWS) or 1
-
-    def compare(task: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, block in task.groupby(cell, sort=False):
-            asking, held = block[block["stray"]], block[~block["stray"]]
-            if len(asking) and len(held):
-                found += search(asking, held)
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
-
-    links = (
-        rows.join(details, "id")
-        .groupBy(F.pmod(F.xxhash64(*cell), F.lit(tasks)).alias("task"))
-        .applyInPandas(compare, "a long, b long")
-    )
-    return tables.store(links, "links")
+    cell, names = ["group", "step", "part", "stray_part"], rows.columns
+
+    def by_cell(dealt: DataFrame, details: DataFrame, compare: Callable[[Block, Block], pd.DataFrame], schema: StructType | str) -> DataFrame:
+        """``compare`` applied to the strays and the others of every cell, with many small cells in a task."""
+        tasks = -(-dealt.count() // TASK_ROWS) or 1
+
+        def run(task: pd.DataFrame) -> pd.DataFrame:
+            found = []
+            for _, block in task.groupby(cell, sort=False):
+                asking, held = block[block["stray"]], block[~block["stray"]]
+                if len(asking) and len(held):
+                    found.append(compare(asking, held))
+            return pd.concat(found) if found else pd.DataFrame()
+
+        task = F.pmod(F.xxhash64(*cell), F.lit(tasks)).alias("task")
+        return dealt.join(details, "id").groupBy(task).applyInPandas(run, schema)
+
+    def screened(asking: Block, held: Block) -> pd.DataFrame:
+        near = screen(asking, held)
+        return pd.concat([asking[near[0]], held[near[1]]])[names]
+
+    def searched(asking: Block, held: Block) -> pd.DataFrame:
+        return pd.DataFrame(search(asking, held), columns=["a", "b"]).astype("int64")
+
+    near = tables.store(by_cell(rows, points, screened, rows.schema), "near")
+    wanted = tables.store(near.select("id").distinct(), "near-ids")
+    return tables.store(by_cell(near, likely_among(texts, "id", wanted), searched, "a long, b long"), "links")

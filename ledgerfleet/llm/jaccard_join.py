@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from ledgerfleet.llm.components import components, links_between_components
 from ledgerfleet.llm.hashing import shingle_sets
-from ledgerfleet.llm.workers import ScratchTables, ship_package, text_bytes
+from ledgerfleet.llm.workers import ScratchTables, likely_among, ship_package, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 # Coordinates of the points that travel with each document.
-POINT_GROUPS = 64
+POINT_GROUPS = 128
 # In a task, points have about one coordinate for so many shingles.
 SHINGLES_A_GROUP = 4
 LEAF_ROWS = 16
@@ -135,6 +135,25 @@ def near_points(
             yield found, np.full(len(found), row)
 
 
+def _points(packed: pa.Array | pd.Series) -> np.ndarray:
+    values = packed.to_pylist() if isinstance(packed, pa.Array) else packed
+    return np.frombuffer(b"".join(values), "<u4").reshape(-1, POINT_GROUPS).astype(np.int32)
+
+
+def screen_block(strays: pd.DataFrame, others: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which strays and others (component, point) may be linked to one of the other side."""
+    points, queries = _points(others["point"]), _points(strays["point"])
+    sizes, asking_sizes = points.sum(axis=1), queries.sum(axis=1)
+    own, other = strays["component"].to_numpy(), others["component"].to_numpy()
+    near = np.zeros(len(strays), bool), np.zeros(len(others), bool)
+    tree = build_tree(points, sizes, np.arange(len(points)))
+    for found, rows in near_points(tree, points, sizes, queries, asking_sizes, percent):
+        apart = own[found] != other[rows]
+        near[0][found[apart]] = True
+        near[1][rows[apart]] = True
+    return near
+
+
 def search_block(strays: pd.DataFrame, others: pd.DataFrame, percent: int, words: int) -> list[tuple[int, int]]:
     """Links between documents of different components (id, component, text); of those to one component, one is enough."""
     asking, held = (list(shingle_sets(*text_bytes(pa.array(df["text"], pa.large_string())), words)) for df in (strays, others))
@@ -211,15 +230,17 @@ def similar_documents(
 
     keys = single.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    shared = tables.store(shared.select("key", "first"), "shared-keys")
     # Keys with one smallest id mostly have the same members: they are one group.
-    members = keys.join(shared.select("key", "first"), "key").select(F.col("first").alias("group"), "id").distinct()
+    held = likely_among(keys, "key", shared.select("key"))
+    members = held.join(shared, "key").select(F.col("first").alias("group"), "id").distinct()
     members = tables.store(members, "members")
     compared = members.select("id").distinct()
     points = tables.store(single.join(compared, "id").select("id", F.col("n_shingles").alias("size"), "point"), "points")
-    texts = rows.join(points.select("id"), "id", "left_semi")
 
     stars = members.filter("group < id").toDF("a", "b")
-    links = tables.store(_similar_pairs(stars, points, texts, percent, words), "star-links")
+    stars = tables.store(_near_pairs(stars, points, percent), "star-pairs")
+    links = tables.store(_similar_pairs(stars, rows, percent, words), "star-links")
     joined = components(links)
     placed = (
         members.join(joined, "id", "left")
@@ -227,10 +248,13 @@ def similar_documents(
         .select("group", "id", F.coalesce("component", "id").alias("component"), "size")
     )
 
+    def screen(strays: pd.DataFrame, others: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return screen_block(strays, others, percent)
+
     def search(strays: pd.DataFrame, others: pd.DataFrame) -> list[tuple[int, int]]:
         return search_block(strays, others, percent, words)
 
-    more = links_between_components(placed, texts, percent, search)
+    more = links_between_components(placed, points.select("id", "point"), rows, percent, screen, search)
     if not more.isEmpty():
         joined = components(links.unionByName(more))
     first = F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("first")
@@ -243,13 +267,23 @@ def similar_documents(
     )
 
 
-def _similar_pairs(pairs: DataFrame, points: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are linked; texts are fetched only where the points allow a link."""
+def _near_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose points allow a link."""
 
     @F.arrow_udf("long")
     def most_shared(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), "<u4").reshape(len(x), POINT_GROUPS) for x in (a, b))
-        return pa.array(np.minimum(left, right).sum(axis=1, dtype=np.int64))
+        return pa.array(np.minimum(_points(a), _points(b)).sum(axis=1, dtype=np.int64))
+
+    return (
+        pairs.join(points.toDF("a", "size_a", "point_a"), "a")
+        .join(points.toDF("b", "size_b", "point_b"), "b")
+        .filter((100 + percent) * most_shared("point_a", "point_b") >= percent * (F.col("size_a") + F.col("size_b")))
+        .select("a", "b")
+    )
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are linked, as their full sets tell."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,15 +294,10 @@ def _similar_pairs(pairs: DataFrame, points: DataFrame, texts: DataFrame, percen
             ]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    near = (
-        pairs.join(points.toDF("a", "size_a", "point_a"), "a")
-        .join(points.toDF("b", "size_b", "point_b"), "b")
-        .filter((100 + percent) * most_shared("point_a", "point_b") >= percent * (F.col("size_a") + F.col("size_b")))
-    )
+    sides = (likely_among(texts, "id", pairs.select(side).distinct()).toDF(side, f"text_{side}") for side in ("a", "b"))
     return (
-        near.select("a", "b")
-        .join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
+        pairs.join(next(sides), "a")
+        .join(next(sides), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(compare, "a long, b long")
     )

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm.components import components
+from ledgerfleet.llm.components import components, links_between_components
 from ledgerfleet.llm.hashing import mix, shingle_sets
-from ledgerfleet.llm.workers import ship_package, stored, text_bytes
+from ledgerfleet.llm.workers import likely_among, ship_package, stored, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -35,9 +35,6 @@ BANDS = REGISTERS // BAND_REGISTERS
 # deviation); pairs estimated at 0.2 below the limit or more are compared in full.
 ESTIMATE_MARGIN = 0.2
 
-COMPARED_ROWS = 1000
-TASK_ROWS = 2000
-
 _random = np.random.default_rng(11)
 # The order in which an empty register looks for a filled one to copy.
 _BORROWING = np.argsort(_random.random((REGISTERS, REGISTERS)), axis=1).astype(np.uint16)
@@ -156,9 +153,10 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
                 linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
+    sides = (likely_among(texts, "id", pairs.select(side).distinct()).toDF(side, f"text_{side}") for side in ("a", "b"))
     return (
-        pairs.join(texts.toDF("b", "text_b"), "b")
-        .join(texts.toDF("a", "text_a"), "a")
+        pairs.join(next(sides), "a")
+        .join(next(sides), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(compare, "a long, b long")
     )
@@ -172,59 +170,33 @@ def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(found)[ends - 1]))
 
 
-def unsettled_links(members: DataFrame, compared: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links (a, b) between members of a band that are still in different components.
-
-    ``members`` holds band, its first id, id and component, ``compared`` the
-    sketch and text of each id. Bands with one first id mostly have the same
-    members, who meet once. Members of larger bands meet in squares of about
-    1000 by 1000 a band, so a band of any size is spread over tasks. Each member
-    is compared with those that share a band and may be similar by their
-    sketches, in full and within the task; of its links to one component, one
-    leaves the task.
-    """
-    sizes = members.groupBy("band").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    # A band of two was settled when its second member was compared with its first.
-    open_bands = stored(sizes.filter("size > 2 and low < high").select("band", "size"), "open-bands")
-    parts = F.ceil(F.col("size") / COMPARED_ROWS).cast("int")
-    squares = (
-        members.join(open_bands, "band")
-        .withColumns({"parts": parts, "own": F.pmod(F.xxhash64("id"), parts).cast("int")})
-        .select("first", "parts", "own", "id", "component")
-        .distinct()
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    )
-    squares = stored(squares.drop("other"), "open-band-members")
-    tasks = -(-squares.count() // TASK_ROWS) or 1
-    least = percent / 100 - ESTIMATE_MARGIN
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for (*_, low, high), square in rows.groupby(["first", "parts", "low", "high"], sort=False):
-            sketches, ids, groups = _sketches(square["sketch"]), square["id"].to_numpy(), square["component"].to_numpy()
-            sets = list(shingle_sets(*text_bytes(pa.array(square["text"], pa.large_string())), words))
-            keys = band_keys(sketches)
-            left, right = (np.flatnonzero(square["own"] == own) for own in (low, high))
-            for i in left:
-                near = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) | (low != high))]
-                near = near[(keys[near] == keys[i]).any(axis=1)]
-                near = near[estimated_similarity(sketches[i], sketches[near]) >= least]
-                if len(near):
-                    shared = _overlaps(sets[i], [sets[j] for j in near])
-                    total = len(sets[i]) + np.array([len(sets[j]) for j in near]) - shared
-                    linked = near[100 * shared >= percent * total]
-                    _, first = np.unique(groups[linked], return_index=True)
-                    found += [(ids[i], j) for j in ids[linked[first]]]
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
-
-    return (
-        squares.join(compared, "id")
-        .groupBy(F.pmod(F.xxhash64("first", "parts", "low", "high"), F.lit(tasks)).alias("task"))
-        .applyInPandas(compare, "a long, b long")
-    )
+def screen_block(strays: pd.DataFrame, others: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which strays and others (component, sketch) share a band with one of the other side and may be ``least`` similar."""
+    asking, held = _sketches(strays["sketch"]), _sketches(others["sketch"])
+    asking_keys, keys = band_keys(asking), band_keys(held)
+    own, other = strays["component"].to_numpy(), others["component"].to_numpy()
+    near = np.zeros(len(strays), bool), np.zeros(len(others), bool)
+    for i in range(len(strays)):
+        rows = np.flatnonzero((keys == asking_keys[i]).any(axis=1) & (other != own[i]))
+        rows = rows[estimated_similarity(asking[i], held[rows]) >= least]
+        near[0][i] = len(rows) > 0
+        near[1][rows] = True
+    return near
+
+
+def search_block(strays: pd.DataFrame, others: pd.DataFrame, percent: int, words: int) -> list[tuple[int, int]]:
+    """Links between documents of different components (id, component, text), one of a stray's links to each component."""
+    asking, held = (list(shingle_sets(*text_bytes(pa.array(df["text"], pa.large_string())), words)) for df in (strays, others))
+    sizes, ids, other = np.array([len(hashes) for hashes in held]), others["id"].to_numpy(), others["component"].to_numpy()
+    found = []
+    for i, component, own in zip(strays["id"], strays["component"], asking, strict=True):
+        rows = np.flatnonzero((other != component) & (100 * np.minimum(sizes, len(own)) >= percent * np.maximum(sizes, len(own))))
+        if len(rows):
+            shared = _overlaps(own, [held[row] for row in rows])
+            linked = rows[100 * shared >= percent * (len(own) + sizes[rows] - shared)]
+            _, first = np.unique(other[linked], return_index=True)
+            found += [(i, j) for j in ids[linked[first]]]
+    return found
 
 
 def near_duplicates(
@@ -245,9 +217,9 @@ def near_duplicates(
     of one document, linked as one.
 
     Documents with equal sets are first reduced to one. A band's members are
-    compared with its smallest member; bands whose members are still in
-    different components are then searched pair by pair, so a link between
-    members that are unlike the smallest one is found too.
+    compared with its smallest member; where that leaves members of a band in
+    different components, those outside the largest one are searched against all,
+    so a link between members that are unlike the smallest one is found too.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -265,16 +237,31 @@ def near_duplicates(
 
     bands = banded(sketches)
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = stored(bands.join(stored(shared.select("band", "first"), "shared-bands"), "band"), "band-members")
+    shared = stored(shared.select("band", "first"), "shared-bands")
+    # Bands with one smallest id mostly have the same members: they are one group.
+    members = likely_among(bands, "band", shared.select("band")).join(shared, "band")
+    members = stored(members.select(F.col("first").alias("group"), "id").distinct(), "band-members")
     in_bands = stored(members.select("id").distinct(), "compared-ids")
-    compared = stored(rows.join(sketches, "id").join(in_bands, "id").select("id", "sketch", "text"), "compared")
+    compared = stored(usable.select("id", F.col("n_shingles").alias("size"), "sketch").join(in_bands, "id"), "compared")
 
-    stars = members.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    stars = stored(similar_sketches(stars, compared.select("id", "sketch"), percent / 100 - ESTIMATE_MARGIN), "star-pairs")
-    links = stored(similar_texts(stars, compared.select("id", "text"), percent, words), "star-links")
+    least = percent / 100 - ESTIMATE_MARGIN
+    stars = members.filter("group < id").toDF("a", "b")
+    stars = stored(similar_sketches(stars, compared.select("id", "sketch"), least), "star-pairs")
+    links = stored(similar_texts(stars, rows, percent, words), "star-links")
     joined = components(links)
-    grouped = members.join(joined, "id", "left").select("band", "first", "id", F.coalesce("component", "id").alias("component"))
-    more = stored(unsettled_links(grouped, compared, percent, words), "other-links")
+    grouped = (
+        members.join(joined, "id", "left")
+        .join(compared.select("id", "size"), "id")
+        .select("group", "id", F.coalesce("component", "id").alias("component"), "size")
+    )
+
+    def screen(strays: pd.DataFrame, others: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return screen_block(strays, others, least)
+
+    def search(strays: pd.DataFrame, others: pd.DataFrame) -> list[tuple[int, int]]:
+        return search_block(strays, others, percent, words)
+
+    more = links_between_components(grouped, compared.select("id", "sketch"), rows, percent, screen, search)
     if not more.isEmpty():
         joined = components(links.unionByName(more))
     return (

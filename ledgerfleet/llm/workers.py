@@ -10,7 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
@@ -77,6 +78,30 @@ class ScratchTables:
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+FILTER_WORDS = 2**18
+
+
+def likely_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the whole numbers of ``wanted`` (one column), and a few others.
+
+    A join that follows then shuffles little of a large table. The filter is a set of 2**24
+    bits, 2 MB however many numbers there are: the more there are, the more other rows pass.
+    """
+    name = wanted.columns[0]
+
+    def place(number: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(F.col(number).cast("long")), F.lit(FILTER_WORDS * 64))
+        return (slot / 64).cast("int"), (slot % 64).cast("int")
+
+    word, bit = place(name)
+    filled = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    every = rows.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word")).join(filled, "word", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
+    words = every.agg(F.transform(ordered, lambda entry: entry["bits"])).scalar()
+    word, bit = place(column)
+    return rows.filter(F.getbit(F.get(words, word), bit) == 1)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the n + 1 offsets between them; a null is an empty text."""
     filled = pc.fill_null(texts.cast(pa.large_binary()), b"")

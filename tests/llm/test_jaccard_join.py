@@ -100,7 +100,9 @@ def test_one_stray_in_a_large_group_copies_no_other_member(spark, monkeypatch, t
     found = links_between_components(
         spark.createDataFrame(members, "group long, id long, component long, size long"),
         spark.createDataFrame(details, "id long, text string"),
+        spark.createDataFrame(details, "id long, text string"),
         80,
+        lambda strays, others: (strays["id"] > 0, others["id"] >= 0),
         search,
         block_rows=100,
     ).collect()
