@@ -7,15 +7,20 @@ from ledgerfleet.functions.text import (
     parse_decimal,
 )
 from ledgerfleet.functions.calendar import (
+    DAY_SECONDS,
     YEAR_FOLDER,
     YEAR_SUFFIX,
     file_year,
     iso_week,
+    second_date,
+    second_text,
     written_date,
+    written_second,
     written_timestamp_utc,
 )
 
 __all__ = [
+    "DAY_SECONDS",
     "YEAR_FOLDER",
     "YEAR_SUFFIX",
     "MISSING_TOKENS",
@@ -24,6 +29,9 @@ __all__ = [
     "parse_decimal",
     "file_year",
     "iso_week",
+    "second_date",
+    "second_text",
     "written_date",
+    "written_second",
     "written_timestamp_utc",
 ]

@@ -17,6 +17,11 @@ _TIMESTAMP = (
 
 _OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
+# A date and a time to the second at the start of the text.
+_CLOCK_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+DAY_SECONDS = 86_400
+
 # The year of a trip file: the four digits after 'rides/' in its path, or those
 # that end its name.
 YEAR_FOLDER = r"rides/([0-9]{4})"
@@ -37,6 +42,30 @@ def written_date(c: Column) -> Column:
     return F.when(c.rlike(_DATE_PREFIX), c.try_cast("date"))
 
 
+def written_second(c: Column) -> Column:
+    """The date and time written at the start of ``c``, as whole seconds since 1970-01-01 00:00:00.
+
+    The layout is yyyy-mm-dd, 'T' or a space, and hh:mm:ss. What follows, a
+    fraction or a UTC offset, is ignored: the second is the one that the clock
+    showed. Other text, impossible dates and times included, gives NULL.
+    """
+    clock = F.concat(F.substring(c, 1, 19), F.lit("Z"))
+    return F.when(c.rlike(_CLOCK_PREFIX), F.unix_seconds(clock.try_cast("timestamp")))
+
+
+def second_date(second: Column) -> Column:
+    """The date of a second counted as in ``written_second``."""
+    return F.date_from_unix_date(F.floor(second / DAY_SECONDS).cast("int"))
+
+
+def second_text(second: Column) -> Column:
+    """'yyyy-mm-dd hh:mm:ss' of a second counted as in ``written_second``, whatever the session's time zone."""
+    of_day = F.pmod(second, F.lit(DAY_SECONDS))
+    parts = (F.floor(of_day / 3600), F.floor(of_day % 3600 / 60), of_day % 60)
+    clock = F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    return F.concat_ws(" ", second_date(second).cast("string"), clock)
+
+
 def iso_week(date: Column) -> Column:
     """ISO-8601 week number (1-53) of a date; NULL with the date."""
     return F.weekofyear(date)

@@ -276,6 +276,24 @@ def metrics_by(loans: DataFrame, key: Column, with_loss_ratio: bool = False) ->
     return loans.withColumn("bad", bad_flag()).groupBy(key).agg(*measures)
 
 
+def metrics_with_subtotals(loans: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """``metrics_by`` for every subset of the group keys at once, the whole portfolio included.
+
+    ``grouped_by`` names the keys of a row's subset joined by '+', 'total' for
+    none. A key outside the subset is NULL; one inside it is NULL for the loans
+    that lack it. All subsets come from one scan of the loans.
+    """
+    counted = [F.when(F.grouping(name) == 0, F.lit(name)) for name in keys]
+    measures = ("principal", "rate_pct", "term", "outstanding", "total_due")
+    cube = (
+        loans.select(*(key.alias(name) for name, key in keys.items()), *measures, bad_flag().alias("bad"))
+        .cube(*keys)
+        .agg(F.concat_ws("+", *counted).alias("subset"), *portfolio_metrics(), _loss_ratio().alias("loss_ratio"))
+    )
+    grouped_by = F.when(F.col("subset") == "", F.lit("total")).otherwise(F.col("subset"))
+    return cube.select(grouped_by.alias("grouped_by"), *[c for c in cube.columns if c != "subset"])
+
+
 def loss_ratio_by(loans: DataFrame, key: Column) -> DataFrame:
     """Bad payers' outstanding balance over the group's total due."""
     bad_outstanding = F.coalesce(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfleet.functions import parse_decimal
@@ -53,6 +53,80 @@ def exact_quantiles(
     )
 
 
+def number_traits() -> dict[str, Column]:
+    """The numeric traits of a typed loan by name."""
+    return {name: F.col(name) for name in NUMBER_TRAITS} | {"company_age_years": parse_decimal(F.col("company_age_years"))}
+
+
+def text_traits() -> dict[str, Column]:
+    """The traits of a typed loan that are texts, by name."""
+    return {"segment": normalized_segment(), "state_code": F.col("state_code")}
+
+
+def trait_quarters(loans: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """trait, cuts: the bounds between the quarters of each numeric trait, over all loans that have it."""
+    rows = F.array(*(F.struct(F.lit(name).alias("trait"), value.alias("value")) for name, value in number_traits().items()))
+    measured = loans.select(F.inline(rows)).filter("value is not null")
+    return store(exact_quantiles(measured, QUARTERS, store))
+
+
+def trait_combinations(
+    loans: DataFrame, store: Callable[[DataFrame], DataFrame], least_share: float = 0.05
+) -> DataFrame:
+    """Combinations of two or more traits that at least ``least_share`` of all bad payers have, and their lift.
+
+    A combination is written as its 'trait=trait_group' parts in ascending
+    order, joined by ' & '; a missing value is no trait. Loans without a bad flag count
+    for the quarters only. ``lift`` is the share of bad loans that have the
+    combination over that of good loans.
+
+    Loans are first reduced to one row per set of traits. Each set is then
+    unfolded into its combinations, at most 502 of nine traits, which are
+    counted with partial sums in every task.
+    """
+    # One row per numeric trait.
+    cuts = {trait: bounds for trait, bounds in trait_quarters(loans, store).collect()}
+
+    def quarter(name: str, value: Column) -> Column:
+        return (sum((F.lit(cut) < value).cast("int") for cut in cuts.get(name, [])) + F.lit(1)).cast("string")
+
+    groups = text_traits() | {name: quarter(name, value) for name, value in number_traits().items()}
+    present = text_traits() | number_traits()
+    parts = F.array_compact(
+        F.array(*(F.when(present[name].isNotNull(), F.concat(F.lit(f"{name}="), group)) for name, group in groups.items()))
+    )
+    payers = store(
+        loans.select(F.array_sort(parts).alias("parts"), (bad_flag() == 1).alias("is_bad"))
+        .filter("is_bad is not null")
+        .groupBy("parts")
+        .agg(F.count_if("is_bad").alias("bad_count"), F.count_if(~F.col("is_bad")).alias("good_count"))
+    )
+    empty = F.array(F.struct(F.lit("").alias("combination"), F.lit(0).alias("trait_count")))
+
+    def joined(found: Column, part: Column) -> Column:
+        """All combinations so far, and each of them with ``part``."""
+        longer = F.transform(
+            found,
+            lambda c: F.struct(
+                F.when(c["trait_count"] == 0, part).otherwise(F.concat(c["combination"], F.lit(" & "), part)).alias("combination"),
+                (c["trait_count"] + 1).alias("trait_count"),
+            ),
+        )
+        return F.concat(found, longer)
+
+    every = F.filter(F.aggregate("parts", empty, joined), lambda c: c["trait_count"] > 1)
+    all_bad, all_good = (payers.agg(F.sum(name)).scalar() for name in ("bad_count", "good_count"))
+    return (
+        payers.select(F.inline(every), "bad_count", "good_count")
+        .groupBy("combination", "trait_count")
+        .agg(F.sum("bad_count").alias("bad_count"), F.sum("good_count").alias("good_count"))
+        .withColumn("share", F.try_divide("bad_count", all_bad))
+        .filter((F.col("bad_count") > 0) & (F.col("share") >= least_share))
+        .withColumn("lift", F.try_divide("share", F.try_divide("good_count", all_good)))
+        .drop("share")
+    )
+
+
 def payer_traits(loans: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Bad and other loans per label, trait and trait group, their shares, and the lift of the bad share.
 
@@ -60,17 +134,12 @@ def payer_traits(loans: DataFrame, store: Callable[[DataFrame], DataFrame]) -> D
     of 1 or more; loans without the flag are left out. A number's group is 1
     to 4 by quarter of the portfolio; missing values form a group NULL.
     """
-    numbers = {name: F.col(name) for name in NUMBER_TRAITS} | {"company_age_years": parse_decimal(F.col("company_age_years"))}
-    number_rows = F.explode(
-        F.array(*(F.struct(F.lit(name).alias("trait"), value.alias("value")) for name, value in numbers.items()))
-    )
-    measured = loans.select(number_rows.alias("t")).select("t.*").filter("value is not null")
-    cuts = store(exact_quantiles(measured, QUARTERS, store))
+    numbers, texts = number_traits(), text_traits()
+    cuts = trait_quarters(loans, store)
     labels = F.array(
         F.named_struct(F.lit("label"), F.lit("bad"), F.lit("is_bad"), bad_flag() == 1),
         F.named_struct(F.lit("label"), F.lit("loss"), F.lit("is_bad"), loss_flag() >= 1),
     )
-    texts = {"segment": normalized_segment(), "state_code": F.col("state_code")}
     traits = F.array(
         *(F.struct(F.lit(n).alias("trait"), F.lit(None).cast("double").alias("value"), v.alias("text")) for n, v in texts.items()),
         *(F.struct(F.lit(n).alias("trait"), v.alias("value"), F.lit(None).cast("string").alias("text")) for n, v in numbers.items()),

@@ -54,6 +54,11 @@ def complete_rows(raw: DataFrame) -> DataFrame:
     return raw.dropna(how="any", subset=list(SOURCE_COLUMNS))
 
 
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Trips equal in every source field (NULLs equal) once per file year."""
+    return trips.select("year", *SOURCE_COLUMNS).distinct()
+
+
 def late_filed_trips(trips: DataFrame) -> DataFrame:
     """Trips filed in a file whose year differs from the pickup date's calendar year."""
     pickup_year = F.year("pickup_date")
@@ -426,7 +431,7 @@ def revenue(trips: DataFrame, registry: DataFrame, methods: DataFrame) -> DataFr
     are reduced within each task first, so a row repeated a great many times
     is dealt out once per task. Sums skip NULLs and are NULL without a value.
     """
-    distinct = registered_trips(trips, registry).select("year", *TRIP_RECORD_SCHEMA.fieldNames()).distinct()
+    distinct = distinct_trips(registered_trips(trips, registry))
     sums = {
         "fares": "fare_amount",
         "surcharges": "surcharge",

@@ -165,6 +165,17 @@ def payer_trait_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, result_path(spark, "payer_traits", source))
 
 
+def bad_payer_trait_combinations(spark: SparkSession, data_dir: str, least_share: float = 0.05) -> DataFrame:
+    """Trait combinations common among the seasoned portfolio's bad payers, with their lift; written as a table."""
+    source = tables.table_path(data_dir, "seasoned_loans")
+
+    def store(df: DataFrame) -> DataFrame:
+        return write_table(df, result_path(spark, "trait_combination_steps", source))
+
+    report = traits.trait_combinations(tables.seasoned_loans(spark, data_dir), store, least_share)
+    return write_table(report, result_path(spark, "trait_combinations", source))
+
+
 def score_validation(spark: SparkSession, data_dir: str, width: int = 100) -> DataFrame:
     """Loans, bad rate and loss ratio per band of the new and the prior score."""
     return L.score_validation(tables.loans(spark, data_dir), width)
@@ -195,6 +206,13 @@ def loan_metrics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.metrics_by(tables.loans(spark, data_dir), F.col("state_code"), with_loss_ratio=True)
 
 
+def loan_metrics_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan metrics by segment, state and contract month with all subtotals, written as a table."""
+    keys = {"segment": L.normalized_segment(), "state_code": F.col("state_code"), "contract_month": L.contract_month()}
+    report = L.metrics_with_subtotals(tables.loans(spark, data_dir), keys)
+    return write_table(report, result_path(spark, "loan_subtotals", tables.table_path(data_dir, "loan_ledger")))
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -138,8 +138,31 @@ FEED_TRIPS = (
     "AS pickup_datetime_raw FROM feed_lines WHERE status = 'trip')))"
 )
 
+# The same lines of the feed that was delivered as files, line_id for feed_offset.
+FEED_FILE_LINES = FEED_LINES.replace("FROM trip_feed)", "FROM (SELECT line_id AS feed_offset, * FROM trip_feed_files))")
+
+SEASONED_LOANS = LOANS.replace("FROM loan_ledger", "FROM seasoned_loans")
+
+
+def _second(c: str) -> str:
+    clock = f"TRY_CAST(replace(substr({c}, 1, 19), 'T', ' ') AS TIMESTAMP)"
+    layout = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
+    return f"CASE WHEN regexp_matches({c}, '{layout}') THEN CAST(epoch({clock}) AS BIGINT) END"
+
+
+def _position(*coordinates: str) -> str:
+    finite = " AND ".join(f"isfinite({c})" for c in coordinates)
+    return f"({finite} AND NOT ({' AND '.join(f'{c} = 0' for c in coordinates)}))"
+
+
 _PARTS = {
     "feed_lines": FEED_LINES,
+    "feed_file_lines": FEED_FILE_LINES,
+    "seasoned_loans": SEASONED_LOANS,
+    "pickup_second": _second("pickup_datetime"),
+    "dropoff_second": _second("dropoff_datetime"),
+    "has_pickup_position": _position("pickup_longitude", "pickup_latitude"),
+    "has_dropoff_position": _position("dropoff_longitude", "dropoff_latitude"),
     "feed_trips": FEED_TRIPS,
     "loans_all": LOANS_ALL,
     "loans": LOANS,

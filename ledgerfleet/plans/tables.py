@@ -22,6 +22,11 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.typed_loans(raw_ledger(spark, data_dir))
 
 
+def seasoned_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed loans of the older portfolio, whose outcomes are known."""
+    return sources.typed_loans(sources.read_ledger_table(spark, table_path(data_dir, "seasoned_loans")))
+
+
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_trip_records(spark, table_path(data_dir, "trip_records"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerfleet import sources
 from ledgerfleet.functions import YEAR_FOLDER, YEAR_SUFFIX
-from ledgerfleet.operators import quality, sketches
+from ledgerfleet.operators import places, quality, sketches, timeline
 from ledgerfleet.operators import trips as T
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.output import ensure_checkpoint_dir, replace_partitions, result_path, write_table
@@ -314,6 +314,33 @@ def weekly_trips_by_payment_method(spark: SparkSession, data_dir: str) -> DataFr
     return T.weekly_payment_methods(tables.trips(spark, data_dir), tables.payment_methods(spark, data_dir))
 
 
+# ---------------------------------------------------------------- places and times
+
+
+def _store(spark: SparkSession, name: str, source: str):
+    """How a job of several passes keeps what it reads again: as a table of this run."""
+    return lambda df: write_table(df, result_path(spark, name, source))
+
+
+def vendor_peak_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips that each registered vendor had under way at once on each day, and when."""
+    source = tables.table_path(data_dir, "trip_records")
+    trips, registry = tables.trips(spark, data_dir), tables.registry(spark, data_dir)
+    return timeline.peak_trips_by_day(trips, registry, _store(spark, "vendor_moments", source))
+
+
+def pickup_hot_spots(spark: SparkSession, data_dir: str, most: int = 1000) -> DataFrame:
+    """Trips per cell of a map whose cells are cut until none holds more than ``most``, written as a table."""
+    source = tables.table_path(data_dir, "trip_records")
+    spots = places.hot_spots(tables.trips(spark, data_dir), most, _store(spark, "pickup_cells", source))
+    return write_table(spots, result_path(spark, "pickup_hot_spots", source))
+
+
+def commonest_trip_routes(spark: SparkSession, data_dir: str, most: int = 100) -> DataFrame:
+    """The commonest routes between small areas in each year, and what they brought in."""
+    return places.commonest_routes(tables.trips(spark, data_dir), most)
+
+
 # ---------------------------------------------------------------- quality and sketches
 
 

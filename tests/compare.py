@@ -8,7 +8,15 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("loan_ledger", "trip_records", "vendor_registry", "payment_codes", "trip_feed")
+TABLES = (
+    "loan_ledger",
+    "seasoned_loans",
+    "trip_records",
+    "vendor_registry",
+    "payment_codes",
+    "trip_feed",
+    "trip_feed_files",
+)
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
