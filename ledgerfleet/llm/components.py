@@ -82,7 +82,8 @@ def links_between_components(
 ) -> DataFrame:
     """Links (a, b) that join components within groups of documents that may be similar.
 
-    ``members`` has group, id, component and size (of the document's set),
+    ``members`` has group (the smallest id in it, which all others have been compared
+    with already), id, component and size (of the document's set),
     ``points`` and ``texts`` what ``screen`` and ``search`` need of each id. Members
     of one component need not meet, so the group's largest component stays where it
     is, and only the members outside it, the strays, are brought to the others. Sets
@@ -96,6 +97,7 @@ def links_between_components(
     component, one is enough.
     """
     tables = ScratchTables(members.sparkSession, "open-groups")
+    members = members.filter("id <> group")
     sizes = members.groupBy("group", "component").agg(F.count("*").alias("size"))
     open_groups = (
         sizes.groupBy("group")

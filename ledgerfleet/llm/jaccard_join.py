@@ -6,7 +6,9 @@ coordinates, and a document and a box of an R-tree at most the sum of the minima
 with the box's upper corner. Whatever these bounds leave is compared in full.
 
 Documents meet only where they can be similar: sets that reach the limit share
-one of their rarest shingles, as only so many may be missing from the other.
+one of their rarest shingles, as only so many may be missing from the other. A
+passage that many documents share so brings nobody together. How well rare
+shingles are told from frequent ones changes the work, not the result.
 """
 
 from __future__ import annotations
@@ -34,54 +36,48 @@ POINT_GROUPS = 128
 SHINGLES_A_GROUP = 4
 LEAF_ROWS = 16
 
-# Shingles that many documents share are met last, so that a common passage
-# brings nobody together. Which ones count as frequent changes the work, not the
-# result: those in 1 of 2000 documents of a block of about 4 million shingles.
-FREQUENT_SHARE = 1 / 2000
-FREQUENT_BLOCK = 1 << 22
-FREQUENT_KEPT = 1 << 18
+# Shingles are counted in so many slots, whatever the size of the corpus.
+SLOTS = 1 << 23
+SLOTS_A_ROW = 1 << 13
 
 
-def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """The most frequent shingle hashes of all texts (id, text), at most 2**18, the rarest first."""
+def slot_frequencies(docs: DataFrame, words: int) -> np.ndarray:
+    """How often each slot's shingles occur in the texts (id, text), in standard deviations from the mean.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def counted() -> pa.RecordBatch:
-            shingles, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= max(3, FREQUENT_SHARE * len(held))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(shingles[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"]
-            )
+    Every task counts its documents' shingles into the slots and passes on the
+    counts, which are added up slot by slot. A shingle that many documents share
+    lifts its slot above the others, in which the rare ones even out.
+    """
 
-        size = 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             for hashes in shingle_sets(*text_bytes(batch.column(1)), words):
-                held.append(hashes)
-                size += len(hashes)
-                if size >= FREQUENT_BLOCK:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
-
-    counts = docs.select("id", "text").mapInArrow(count, "shingle long, times long")
-    top = counts.groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(FREQUENT_KEPT)
-    return top.toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+                np.add.at(counts, (hashes % np.uint64(SLOTS)).astype(np.intp), 1)
+        if counts.any():
+            # A slot that is full in one task is among the most frequent in any case.
+            rows = np.minimum(counts, 2**16 - 1).astype("<u2").reshape(-1, SLOTS_A_ROW)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u2").astype("<f4")
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
 
+    schema = "part int, counts binary"
+    found = np.zeros((SLOTS // SLOTS_A_ROW, SLOTS_A_ROW), "<f4")
+    for part, counts in docs.select("id", "text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        found[part] = np.frombuffer(counts, "<f4")
+    found -= found.mean()
+    return np.minimum(found.ravel() / max(float(found.std()), 1e-9), 6e4).astype(np.float16)
 
-def rarest(hashes: np.ndarray, count: int, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """The first ``count`` of a sorted set in an order that all sets share: rare ones by value, then frequent ones.
 
-    ``frequent`` is sorted; ``rank`` gives each of its shingles a place in the order.
-    """
-    if not len(frequent):
-        return hashes[:count]
-    at = np.searchsorted(frequent, hashes).clip(max=len(frequent) - 1)
-    known = frequent[at] == hashes
-    rare = hashes[~known][:count]
-    return np.concatenate([rare, hashes[known][np.argsort(rank[at[known]])][: count - len(rare)]])
+def rarest(hashes: np.ndarray, count: int, frequencies: np.ndarray) -> np.ndarray:
+    """The first ``count`` hashes of a sorted set in an order that all sets share: by their slot's frequency, then by value."""
+    often = frequencies[(hashes % np.uint64(len(frequencies))).astype(np.intp)]
+    return hashes[np.argsort(often.astype(np.float32), kind="stable")[:count]]
 
 
 def count_vector(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -198,16 +194,14 @@ def similar_documents(
     ship_package(spark)
     tables = ScratchTables(spark, "similar-documents")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    by_rank = frequent_shingles(rows, words)
-    order = np.argsort(by_rank)
-    frequent = by_rank[order]
+    frequencies = slot_frequencies(rows, words)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[], [], [], []]
             for hashes in shingle_sets(*text_bytes(batch.column(1)), words):
                 size = len(hashes)
-                first = rarest(hashes, size + percent * size // -100 + 1, frequent, order) if size else hashes
+                first = rarest(hashes, size + percent * size // -100 + 1, frequencies) if size else hashes
                 values = (
                     size,
                     hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if size else None,

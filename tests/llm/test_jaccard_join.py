@@ -7,11 +7,22 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ledgerfleet.llm import jaccard_join
 from ledgerfleet.llm.components import links_between_components
-from ledgerfleet.llm.jaccard_join import build_tree, count_vector, near_points, rarest, search_block, similar_documents
+from ledgerfleet.llm.jaccard_join import (
+    build_tree,
+    count_vector,
+    near_points,
+    rarest,
+    search_block,
+    similar_documents,
+    slot_frequencies,
+)
+from ledgerfleet.llm.hashing import shingle_sets
+from ledgerfleet.llm.workers import text_bytes
 from tests.llm.test_near_duplicates import shingles, smallest_reachable
 
 
@@ -59,17 +70,28 @@ def test_null_and_repeated_keys_and_no_documents(spark):
 
 def test_similar_sets_share_one_of_their_rarest_shingles():
     chance = np.random.default_rng(4)
-    frequent = np.unique(chance.integers(0, 2**63, 50, dtype=np.uint64))
-    rank = chance.permutation(len(frequent))
+    common = np.unique(chance.integers(0, 2**63, 50, dtype=np.uint64))
+    frequencies = chance.integers(0, 5, 1024).astype(np.float16)
     for size in [1, 2, 4, 5, 9, 30, 101]:
         for _ in range(50):
-            a = np.unique(np.concatenate([chance.choice(frequent, min(size, 20)), chance.integers(0, 2**63, size, dtype=np.uint64)]))
+            a = np.unique(np.concatenate([chance.choice(common, min(size, 20)), chance.integers(0, 2**63, size, dtype=np.uint64)]))
             b = np.unique(np.concatenate([a[chance.random(len(a)) < 0.9], chance.integers(0, 2**63, size // 9, dtype=np.uint64)]))
             if len(b) and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
-                keys = [rarest(s, len(s) + 80 * len(s) // -100 + 1, frequent, rank) for s in (a, b)]
+                keys = [rarest(s, len(s) + 80 * len(s) // -100 + 1, frequencies) for s in (a, b)]
                 assert len(np.intersect1d(*keys))
 
 
+def test_a_shared_passage_is_not_among_the_rarest_shingles(spark):
+    chance = random.Random(2)
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = [(i, f"{passage} " + " ".join(str(chance.random()) for _ in range(60))) for i in range(200)]
+    frequencies = slot_frequencies(spark.createDataFrame(docs, "id long, text string").repartition(3), 5)
+    sets = list(shingle_sets(*text_bytes(pa.array([text for _, text in docs])), 5))
+    shared = set.intersection(*(set(s.tolist()) for s in sets))
+    assert len(shared) == 26
+    assert not any(shared & set(rarest(s, 20, frequencies).tolist()) for s in sets)
+
+
 def test_tree_finds_every_pair_that_the_minima_allow():
     chance = np.random.default_rng(8)
     sets = [np.unique(chance.integers(0, 150, chance.integers(1, 120), dtype=np.uint64)) for _ in range(200)]
@@ -88,7 +110,7 @@ def test_tree_finds_every_pair_that_the_minima_allow():
 
 def test_one_stray_in_a_large_group_copies_no_other_member(spark, monkeypatch, tmp_path):
     """Ten blocks of members and one stray: each member's text is read once, the stray's once a block."""
-    members = [(0, i, 0, 100) for i in range(1000)] + [(0, 5000, 5000, 100)]
+    members = [(0, i, 0, 100) for i in range(1001)] + [(0, 5000, 5000, 100)]
     details = [(i, f"t{i}") for _, i, *_ in members]
     seen = f"{tmp_path}/seen"
 
@@ -108,7 +130,7 @@ def test_one_stray_in_a_large_group_copies_no_other_member(spark, monkeypatch, t
     ).collect()
     with open(seen) as file:
         read = sorted(int(line) for line in file)
-    assert read == sorted(i for _, i, *_ in members)
+    assert read == sorted(i for _, i, *_ in members if i)
     assert {row.a for row in found} == {5000} and 5 <= len(found) <= 11
 
 
