@@ -11,6 +11,6 @@ Sub-packages:
 * ``streaming`` - Structured Streaming jobs over the raw trip feed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
