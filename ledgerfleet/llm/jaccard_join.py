@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerfleet.llm.components import components, links_between_components
 from ledgerfleet.llm.hashing import shingle_sets
-from ledgerfleet.llm.workers import ScratchTables, likely_among, ship_package, text_bytes
+from ledgerfleet.llm.workers import ScratchTables, likely_among, ship_package, text_bytes, without_rows
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -220,7 +220,8 @@ def similar_documents(
     usable = described.filter("id is not null and content is not null")
     copies = usable.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
     copies = tables.store(copies.drop("copies"), "equal-sets")
-    single = usable.join(copies, "content", "left").filter("first is null or first = id")
+    reduced = tables.store(described.select("id", "n_shingles", "content").join(copies, "content", "left"), "first-copies")
+    single = without_rows(usable, reduced.filter("first <> id").select("id", "content"))
 
     keys = single.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
@@ -229,8 +230,9 @@ def similar_documents(
     held = likely_among(keys, "key", shared.select("key"))
     members = held.join(shared, "key").select(F.col("first").alias("group"), "id").distinct()
     members = tables.store(members, "members")
-    compared = members.select("id").distinct()
-    points = tables.store(single.join(compared, "id").select("id", F.col("n_shingles").alias("size"), "point"), "points")
+    compared = tables.store(members.select("id").distinct(), "compared-ids")
+    points = likely_among(single.select("id", F.col("n_shingles").alias("size"), "point"), "id", compared)
+    points = tables.store(points.join(compared, "id"), "points")
 
     stars = members.filter("group < id").toDF("a", "b")
     stars = tables.store(_near_pairs(stars, points, percent), "star-pairs")
@@ -253,9 +255,7 @@ def similar_documents(
         joined = components(links.unionByName(more))
     first = F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("first")
     return (
-        described.select("id", "n_shingles", "content")
-        .join(copies, "content", "left")
-        .select("id", "n_shingles", first)
+        reduced.select("id", "n_shingles", first)
         .join(joined.toDF("first", "component"), "first", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first").alias("component_id"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerfleet.llm.components import components, links_between_components
 from ledgerfleet.llm.hashing import mix, shingle_sets
-from ledgerfleet.llm.workers import likely_among, ship_package, stored, text_bytes
+from ledgerfleet.llm.workers import likely_among, ship_package, stored, text_bytes, without_rows
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -227,22 +227,19 @@ def near_duplicates(
     usable = sketched.filter("id is not null and content is not null")
     copies = usable.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("size")).filter("size > 1")
     copies = stored(copies.drop("size"), "equal-sets")
-    placed = stored(
-        sketched.select("id", "n_shingles", "content")
-        .join(copies, "content", "left")
-        .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("first")),
-        "first-copies",
-    )
-    sketches = usable.join(copies, "content", "left").filter("first is null or first = id").select("id", "sketch")
+    placed = stored(sketched.select("id", "n_shingles", "content").join(copies, "content", "left"), "first-copies")
+    single = without_rows(usable, placed.filter("first <> id").select("id", "content"))
+    placed = placed.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("first"))
 
-    bands = banded(sketches)
+    bands = banded(single)
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     shared = stored(shared.select("band", "first"), "shared-bands")
     # Bands with one smallest id mostly have the same members: they are one group.
     members = likely_among(bands, "band", shared.select("band")).join(shared, "band")
     members = stored(members.select(F.col("first").alias("group"), "id").distinct(), "band-members")
     in_bands = stored(members.select("id").distinct(), "compared-ids")
-    compared = stored(usable.select("id", F.col("n_shingles").alias("size"), "sketch").join(in_bands, "id"), "compared")
+    compared = likely_among(single.select("id", F.col("n_shingles").alias("size"), "sketch"), "id", in_bands)
+    compared = stored(compared.join(in_bands, "id"), "compared")
 
     least = percent / 100 - ESTIMATE_MARGIN
     stars = members.filter("group < id").toDF("a", "b")

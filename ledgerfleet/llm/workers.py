@@ -81,25 +81,39 @@ class ScratchTables:
 FILTER_WORDS = 2**18
 
 
-def likely_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is among the whole numbers of ``wanted`` (one column), and a few others.
+def may_be_among(number: Column, wanted: DataFrame) -> Column:
+    """Whether a whole number is among those of ``wanted`` (one column); now and then true for another.
 
-    A join that follows then shuffles little of a large table. The filter is a set of 2**24
-    bits, 2 MB however many numbers there are: the more there are, the more other rows pass.
+    A join behind this filter shuffles little of a large table. The filter is a set of 2**24
+    bits, 2 MB however many numbers there are: the more there are, the more others pass.
     """
-    name = wanted.columns[0]
 
-    def place(number: str) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(F.col(number).cast("long")), F.lit(FILTER_WORDS * 64))
+    def place(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(FILTER_WORDS * 64))
         return (slot / 64).cast("int"), (slot % 64).cast("int")
 
-    word, bit = place(name)
+    word, bit = place(F.col(wanted.columns[0]))
     filled = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    every = rows.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word")).join(filled, "word", "left")
+    every = wanted.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word")).join(filled, "word", "left")
     ordered = F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
     words = every.agg(F.transform(ordered, lambda entry: entry["bits"])).scalar()
-    word, bit = place(column)
-    return rows.filter(F.getbit(F.get(words, word), bit) == 1)
+    word, bit = place(number)
+    return F.getbit(F.get(words, word), bit) == 1
+
+
+def likely_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the whole numbers of ``wanted`` (one column), and a few others."""
+    return rows.filter(may_be_among(F.col(column), wanted))
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows that equal none of ``dropped`` in its columns, which are never null.
+
+    Only rows that may be among the dropped ones are shuffled, not the whole table.
+    """
+    key = F.xxhash64(*dropped.columns)
+    doubtful = may_be_among(key, dropped.select(key.alias("key")))
+    return rows.filter(~doubtful).unionByName(rows.filter(doubtful).join(dropped, dropped.columns, "left_anti"))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
