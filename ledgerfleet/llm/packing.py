@@ -8,7 +8,9 @@ when too many are open.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -89,6 +91,14 @@ def _ends_word(definition: str) -> np.ndarray:
     return np.array([(name or "").endswith(WORD_END) for name in names])
 
 
+def check_tokenizer(definition: str) -> None:
+    """Raise ``ValueError`` unless the tokenizer lower-cases its input and marks word ends, as encoding by words needs."""
+    found = json.loads(definition)
+    normalizer, ends = json.dumps(found["normalizer"]), found["model"].get("end_of_word_suffix")
+    if '"Lowercase"' not in normalizer or ends != WORD_END:
+        raise ValueError(f"the tokenizer must lower-case its input and end words with {WORD_END}")
+
+
 def _learn(words: set[str], definition: str, known: dict[str, bytes]) -> None:
     """Add words to the cache, encoding each stem once for all its capitals and closing marks.
 
@@ -99,7 +109,8 @@ def _learn(words: set[str], definition: str, known: dict[str, bytes]) -> None:
     tokenizer, stems, others = _tokenizer(definition), {}, {"", *words}
     for word in words:
         stem = word.rstrip(".,")
-        if stem.isalpha():
+        # Normal form and lower case spell some letters, such as "İ", with an accent that a closing mark joins.
+        if stem.isalpha() and unicodedata.normalize("NFC", stem[-1]).lower().isalpha():
             stems[word] = stem.lower() if stem.isascii() else stem, word[len(stem) :]
     plain = [stem for stem in {stem for stem, _ in stems.values()} if stem not in known]
     ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
@@ -150,10 +161,11 @@ def pack_documents(
     full sequences and a rest. Each task packs its own documents, so nothing
     is shuffled, and at most ``open_sequences`` sequences per task end partly
     filled. Sequence ids are unique, not consecutive. Null and repeated keys
-    are packed like others.
+    are packed like others. The tokenizer must lower-case its input and mark word ends.
     """
     ship_package(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    check_tokenizer(definition)
     key_type = docs.schema[key].dataType
     width = 4 * capacity
 

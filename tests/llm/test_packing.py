@@ -33,6 +33,24 @@ def test_word_by_word_ids_are_those_of_the_whole_text(tokenizer_file):
         assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("ending", ["", ".", ",", "...", ",."])
+def test_ids_do_not_depend_on_what_was_read_before(tokenizer_file, ending):
+    """Words are met alone first, then with closing marks; capitals whose lower case ends in an accent included."""
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+    words = ["BELEDİYESİ", "SERİ", "İ", "J̌", "ÉTÉ", "Straße", "ΣΟΦΟΣ", "ŉ", "ǰ", "क़", "The"]
+    texts = [" ".join(words), " ".join(word + ending for word in words), *(word + ending for word in words)]
+    with open(tokenizer_file, encoding="utf-8") as file:
+        found = encode_words(file.read(), texts)
+    for text, packed in zip(texts, found, strict=True):
+        assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_other_tokenizers_are_refused(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="lower-case"):
+        pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
 def test_pieces_fill_sequences_without_gaps(spark, tokenizer_file):
     docs = spark.createDataFrame(
         [(i if i != 3 else None, text, 1) for i, text in enumerate(TEXTS * 3)], "doc_id long, text string, piece int"
