@@ -144,8 +144,9 @@ def links_between_components(
                     found.append(compare(asking, held))
             return pd.concat(found) if found else pd.DataFrame()
 
-        task = F.pmod(F.xxhash64(*cell), F.lit(tasks)).alias("task")
-        return dealt.join(details, "id").groupBy(task).applyInPandas(run, schema)
+        # Comparing takes longer than its few bytes suggest, so the number of tasks is set here.
+        task = F.pmod(F.xxhash64(*cell), F.lit(tasks))
+        return dealt.join(details, "id").withColumn("task", task).repartition(tasks, "task").groupBy("task").applyInPandas(run, schema)
 
     def screened(asking: Block, held: Block) -> pd.DataFrame:
         near = screen(asking, held)

@@ -37,7 +37,7 @@ SHINGLES_A_GROUP = 4
 LEAF_ROWS = 16
 
 # Shingles are counted in so many slots, whatever the size of the corpus.
-SLOTS = 1 << 23
+SLOTS = 1 << 22
 SLOTS_A_ROW = 1 << 13
 
 
