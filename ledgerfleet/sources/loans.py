@@ -22,7 +22,9 @@ def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def read_ledger_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ";") -> DataFrame:
+def read_ledger_csv(
+    spark: SparkSession, path: str | Sequence[str], sep: str = ";", multi_line: bool = True
+) -> DataFrame:
     """The raw ledger as delimited text files with a header line each.
 
     Columns are found by their names, so files may order them differently and

@@ -5,6 +5,7 @@ The lookup files written here (names, addresses, contacts) are made up for the t
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -15,6 +16,7 @@ from ledgerfleet import sources
 from ledgerfleet.functions import YEAR_SUFFIX
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.trip_jobs import CURATED_COLUMNS, build_curated_table
+from ledgerfleet.sources.delimited import read_delimited
 
 
 def test_yearly_json_files_read_in_one_scan(spark, small_dir, tmp_path):
@@ -116,6 +118,24 @@ def test_ledger_files_are_read_by_their_headers(spark, tmp_path):
         sources.read_ledger_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_needed_columns_may_stand_anywhere_among_many(spark, tmp_path, multi_line):
+    others = [f"extra {i}" for i in range(150)]
+    (tmp_path / "wide name.csv").write_text(";".join([*others, "b", "a"]) + "\n" + ";".join([*map(str, range(150)), " x ", "\"y;z\""]) + "\n")
+    with gzip.open(tmp_path / "packed.csv.gz", "wt") as file:
+        file.write("\ufeffa;b\n1;\n2;3\n")
+    (tmp_path / "empty.csv").write_text("")
+    found = read_delimited(spark, str(tmp_path), ["a", "b"], multi_line=multi_line)
+    assert sorted(map(tuple, found.collect())) == [("1", None), ("2", "3"), ("y;z", " x ")]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_header_that_lacks_most_columns_names_the_first(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text("z;y\n1;2\n")
+    with pytest.raises(ValueError, match="bad.csv has no column a"):
+        read_delimited(spark, str(tmp_path), ["a", "b", "c"])
+
+
 def test_the_year_can_come_from_the_end_of_a_file_name(spark, tmp_path):
     for name in ("trips-2019.json", "rides-2018-x.json", "2017-trips-2020.json"):
         (tmp_path / name).write_text('{"vendor_id": "AA", "pickup_datetime": "2019-01-07"}\n')
