@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerfleet import sources
 from ledgerfleet.functions import YEAR_FOLDER, YEAR_SUFFIX
-from ledgerfleet.operators import places, quality, sketches, timeline
+from ledgerfleet.operators import places, quality, sharing, sketches, timeline
 from ledgerfleet.operators import trips as T
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.output import ensure_checkpoint_dir, replace_partitions, result_path, write_table
@@ -336,6 +336,12 @@ def pickup_hot_spots(spark: SparkSession, data_dir: str, most: int = 1000) -> Da
     return write_table(spots, result_path(spark, "pickup_hot_spots", source))
 
 
+def shareable_trips_by_month(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+    """How many trips of each month could have shared a cab with another one."""
+    source = tables.table_path(data_dir, "trip_records")
+    return sharing.shareable_by_month(tables.trips(spark, data_dir), _store(spark, "placed_trips", source), minutes)
+
+
 def commonest_trip_routes(spark: SparkSession, data_dir: str, most: int = 100) -> DataFrame:
     """The commonest routes between small areas in each year, and what they brought in."""
     return places.commonest_routes(tables.trips(spark, data_dir), most)
