@@ -311,11 +311,15 @@ def loss_ratio_by(loans: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def contract_date() -> Column:
+    """The contract date, NULL unless it is a real 'dd/mm/yyyy' calendar date."""
+    written = F.col("contract_date")
+    return F.when(written.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(written, "dd/MM/yyyy"))
+
+
 def contract_month() -> Column:
     """'yyyy-mm' of a 'dd/mm/yyyy' contract date that is a real calendar date."""
-    parsed = F.try_to_date(F.col("contract_date"), "dd/MM/yyyy")
-    ok = F.col("contract_date").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    return F.when(ok, F.date_format(parsed, "yyyy-MM"))
+    return F.date_format(contract_date(), "yyyy-MM")
 
 
 def loss_counts(loans: DataFrame, threshold: float = DELINQUENCY_DAYS) -> DataFrame:

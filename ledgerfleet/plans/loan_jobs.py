@@ -7,13 +7,14 @@ blank lines, parses the decimal-comma numbers, and runs one lazy plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfleet import sources
 from ledgerfleet.operators import loans as L
-from ledgerfleet.operators import models, quality, search, sketches, traits
+from ledgerfleet.operators import forecast, models, quality, search, sketches, traits
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.output import result_path, write_table
 
@@ -261,6 +262,18 @@ def loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.loss_model(tables.loans(spark, data_dir))
 
 
+def loan_expected_loss(spark: SparkSession, data_dir: str, start: date = date(2017, 1, 1)) -> DataFrame:
+    """Chance of going bad and expected loss of the seasoned loans signed since ``start``, learned from earlier ones.
+
+    The forecast is written as a table, and next to it how it compares with what happened.
+    """
+    source = tables.table_path(data_dir, "seasoned_loans")
+    found = forecast.expected_loss(tables.seasoned_loans(spark, data_dir), start)
+    stored = write_table(found, result_path(spark, "loan_expected_loss", source))
+    write_table(forecast.loss_forecast_quality(stored), result_path(spark, "loan_expected_loss_quality", source))
+    return stored.select("row_index", "total_due", "bad_probability", "expected_loss")
+
+
 def payer_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """k-means risk profiles of borrowers with each cluster's bad rate."""
     return models.payer_clusters(tables.loans(spark, data_dir), k)

@@ -8,12 +8,14 @@ table whose size depends on years, vendor codes and weeks, never on trips.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfleet import sources
 from ledgerfleet.functions import YEAR_FOLDER, YEAR_SUFFIX
-from ledgerfleet.operators import places, quality, sharing, sketches, timeline
+from ledgerfleet.operators import forecast, places, quality, sharing, sketches, timeline
 from ledgerfleet.operators import trips as T
 from ledgerfleet.plans import tables
 from ledgerfleet.plans.output import ensure_checkpoint_dir, replace_partitions, result_path, write_table
@@ -336,6 +338,20 @@ def pickup_hot_spots(spark: SparkSession, data_dir: str, most: int = 1000) -> Da
     return write_table(spots, result_path(spark, "pickup_hot_spots", source))
 
 
+def vendor_demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2021, 10, 4), weeks: int = 12
+) -> DataFrame:
+    """Each vendor's trips per week of the coming quarter as forecast from the weeks before, and as they came.
+
+    The forecast is written as a table, and next to it its error and that of repeating last year.
+    """
+    source = tables.table_path(data_dir, "trip_records")
+    demand = forecast.vendor_demand(tables.trips(spark, data_dir), tables.registry(spark, data_dir), start, weeks)
+    stored = write_table(demand, result_path(spark, "vendor_demand_forecast", source))
+    write_table(forecast.demand_forecast_quality(stored), result_path(spark, "vendor_demand_quality", source))
+    return stored.drop("last_year")
+
+
 def shareable_trips_by_month(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
     """How many trips of each month could have shared a cab with another one."""
     source = tables.table_path(data_dir, "trip_records")
