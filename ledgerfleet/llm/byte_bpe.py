@@ -29,6 +29,9 @@ PIECE_CHARS = 1 << 16
 # Every match of the split pattern ends before white space that follows other text.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 
+# White space as the split pattern knows it, in stretches too long for a regular expression to search.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE_CHARS)
+
 
 def _ranked(ranks: bytes) -> dict[bytes, int]:
     lines = (line.split() for line in ranks.splitlines() if line)
@@ -64,8 +67,20 @@ def split_safely(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_packed(encoding: tiktoken.Encoding, text: str | None) -> bytes:
-    """The packed token ids of a text; a null is an empty text."""
-    return b"".join(encoding.encode_to_numpy(piece).astype("<u4").tobytes() for piece in split_safely(text or ""))
+    """The packed token ids of a text; a null is an empty text.
+
+    Very long white space is encoded without searching it: up to the end of the
+    text it is one match of the split pattern; before other text, its last
+    character belongs to what follows.
+    """
+    text, start, ids = text or "", 0, []
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += map(encoding.encode_to_numpy, split_safely(text[start : space.start()]))
+        ids.append(np.array(encoding._encode_single_piece(text[space.start() : end])))
+        start = end
+    ids += map(encoding.encode_to_numpy, split_safely(text[start:]))
+    return np.concatenate(ids).astype("<u4").tobytes()
 
 
 def encode_texts(

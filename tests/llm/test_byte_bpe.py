@@ -46,6 +46,22 @@ def test_texts_cut_at_safe_places_have_the_ids_of_the_whole(rank_file):
         assert [i for piece in pieces for i in encoding.encode_ordinary(piece)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("after", ["", "x", "\n", "\nx", ", y"])
+@pytest.mark.parametrize("space", [" ", "\t", " \n", "\u3000"])
+def test_long_white_space_has_the_ids_of_the_whole(rank_file, space, after):
+    encoding = byte_bpe.load_encoding(Path(rank_file).read_bytes(), byte_bpe.SPLIT_PATTERN)
+    text = f"one{space * 70_000}{after} two{space * 3}"
+    assert np.frombuffer(byte_bpe.encode_packed(encoding, text), "<u4").tolist() == encoding.encode_ordinary(text)
+
+
+def test_white_space_longer_than_the_library_can_search(spark, rank_file):
+    text = "a" + " " * 1_200_000 + "b" + "\n" * 1_100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    found = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, rank_file), rank_file).first()
+    assert bytes(found.decoded).decode() == text
+    assert count_line_tokens(docs, rank_file).count() == 1_100_000
+
+
 def test_line_counts_add_up_and_boundary_tokens_go_to_the_line_they_start_in(spark, rank_file):
     texts = [*ODD_TEXTS, "one\n\n two\nthree\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
