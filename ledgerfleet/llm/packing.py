@@ -8,11 +8,12 @@ when too many are open.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ WORD_END = "</w>"
 OPEN_SEQUENCES = 512
 
 # The word cache of a worker process is emptied at this many words.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 CACHED_WORD_CHARS = 64
 TEXTS_AT_ONCE = 256
 
@@ -125,15 +126,15 @@ def _learn(words: set[str], definition: str, known: dict[str, bytes]) -> None:
     known.update({word: known[stem] + known[marks] for word, (stem, marks) in stems.items() if word not in known})
 
 
-def encode_words(definition: str, texts: list[str | None]) -> Iterator[bytes]:
+def encode_words(definition: str, texts: Iterable[str | None]) -> Iterator[bytes]:
     """Packed ids of each text, for a tokenizer that lower-cases, drops white space and never joins words across it.
 
     Words between spaces and line ends are encoded once and looked up from
     then on, which gives the ids of the whole text at a fraction of the time.
     """
     known = _word_cache(definition)
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts[first : first + TEXTS_AT_ONCE]]
+    for some in itertools.batched(texts, TEXTS_AT_ONCE):
+        split = [(text or "").replace("\n", " ").split(" ") for text in some]
         if len(known) > CACHED_WORDS:
             known.clear()
         new = {word for words in split for word in words if word not in known}
@@ -174,7 +175,8 @@ def pack_documents(
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             keys, rows = [], []
-            for i, packed in enumerate(encode_words(definition, batch.column(1).to_pylist())):
+            texts = (value.as_py() for value in batch.column(1))
+            for i, packed in enumerate(encode_words(definition, texts)):
                 packed += end_of_document.to_bytes(4, "little")
                 for piece, start in enumerate(range(0, len(packed), width)):
                     tokens = packed[start : start + width]
