@@ -1,17 +1,25 @@
-"""Exact nearest vectors by inner product: a ball tree per shard, searched by branch and bound."""
+"""Exact nearest vectors by inner product: a ball tree per shard, searched by branch and bound.
+
+Vectors are dealt into shards by their place in space. A query is first searched in
+the shard that promises most; the score that it reaches there is the bound with which
+it enters all others, and shards that can't reach it are not visited at all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm.workers import ship_package
+from ledgerfleet.llm.workers import ScratchTables, ship_package
 
 SHARD_ROWS = 4096
+# Space is divided around at most so many vectors; larger regions have several shards.
+MOST_REGIONS = 1024
 QUERY_BLOCK = 4096
 LEAF_ROWS = 128
 EXACT_DOUBLE = 2**53
@@ -43,19 +51,24 @@ def build_tree(points: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS)
 
 
 class TopK:
-    """The best k (score, id) pairs of each query so far; ties go to the smaller id."""
+    """The best k (score, id) pairs of each query so far; ties go to the smaller id.
+
+    ``least`` is the kth best score that each query is known to reach elsewhere.
+    """
 
-    def __init__(self, queries: int, k: int, kind: type) -> None:
+    def __init__(self, queries: int, k: int, kind: type, least: np.ndarray | None = None) -> None:
         self.k = k
+        self.least = np.full(queries, -np.inf) if least is None else least
         self.scores = np.full((queries, 0), 0, kind)
         self.ids = np.full((queries, 0), 0, np.int64)
         self.valid = np.zeros((queries, 0), bool)
 
     def kth(self, queries: np.ndarray) -> np.ndarray:
-        """The score that a new vector must reach; minus infinity while there are fewer than k."""
+        """The score that a new vector must reach; minus infinity while fewer than k are known."""
         if self.scores.shape[1] < self.k:
-            return np.full(len(queries), -np.inf)
-        return np.where(self.valid[queries, -1], self.scores[queries, -1].astype(float), -np.inf)
+            return self.least[queries]
+        own = np.where(self.valid[queries, -1], self.scores[queries, -1].astype(float), -np.inf)
+        return np.maximum(own, self.least[queries])
 
     def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, valid: np.ndarray) -> None:
         scores = np.hstack([self.scores[queries], scores])
@@ -70,7 +83,12 @@ class TopK:
 
 
 def search_shard(
-    query_ids: np.ndarray, queries: np.ndarray, vector_ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    vector_ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    least: np.ndarray | None = None,
 ) -> TopK:
     """The best k vectors of a shard for each query, leaving out vectors with the query's own id.
 
@@ -83,7 +101,7 @@ def search_shard(
     kind = np.float64 if largest < EXACT_DOUBLE else np.int64
     exact_queries, exact_vectors, points = queries.astype(kind), vectors.astype(kind), vectors.astype(float)
     slack = 1e-9 * (1 + largest)
-    best = TopK(len(queries), k, kind)
+    best = TopK(len(queries), k, kind, least)
 
     def bounds(ball: Ball, active: np.ndarray) -> np.ndarray:
         return queries[active] @ ball.centre + lengths[active] * ball.radius + slack
@@ -107,6 +125,24 @@ def search_shard(
     return best
 
 
+@dataclass
+class Region:
+    """The vectors around some centres: all within ``radii`` of their centre."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """The number of the centre nearest to each point."""
+        return (points @ self.centres.T - (self.centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """The highest inner product that each query can have with a vector around each centre."""
+        reach = np.linalg.norm(queries, axis=1)[:, None] * (self.radii + np.linalg.norm(self.centres, axis=1) * 1e-9)
+        found = queries @ self.centres.T + reach
+        return found + 1e-9 * (1 + np.abs(found))
+
+
 def exact_top_k(
     vectors: DataFrame,
     queries: DataFrame,
@@ -122,33 +158,71 @@ def exact_top_k(
     smaller key, vectors with the query's own key are left out, and a query
     with fewer than ``k`` candidates returns them all. Rows with a null key, a
     null or empty vector or a null component take no part. Only vectors of
-    equal length are compared. Queries meet vectors in blocks: each task holds
-    one shard and one block of queries, so neither side must fit in memory.
+    equal length are compared.
+
+    Space is divided around up to ``MOST_REGIONS`` vectors, drawn by a hash of their keys,
+    and each region into shards of about ``shard_rows``. Each task holds one shard and one
+    block of queries, so neither side must fit in memory, and a vector is copied
+    only where more than ``query_block`` queries visit its shard.
     """
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
+    tables = ScratchTables(spark, "vector-search")
 
     def usable(df: DataFrame) -> DataFrame:
         rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
         whole = ~F.exists("vector", lambda x: x.isNull())
-        return rows.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & whole)
+        return rows.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & whole).withColumn("width", F.size("vector"))
+
+    held = usable(vectors)
+    wanted = min(MOST_REGIONS, -(-held.count() // shard_rows) or 1)
+    drawn: dict[int, list] = {}
+    for row in held.orderBy(F.xxhash64("id"), "id").limit(wanted).collect():
+        drawn.setdefault(row.width, []).append(row.vector)
+    centres = {width: np.unique(np.array(rows, float), axis=0) for width, rows in drawn.items()}
 
-    def dealt(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    def around(width: int) -> np.ndarray:
+        """The centres for vectors of a length; a rare length of which none was drawn has the origin."""
+        return centres.get(width, np.zeros((1, width)))
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for width, rows in frame.groupby("width"):
+                points, own = np.stack(rows["vector"]).astype(float), around(width)
+                region = Region(own, np.zeros(len(own))).nearest(points)
+                yield rows.assign(region=region, away=np.linalg.norm(points - own[region], axis=1))
 
-    shards = -(-vectors.count() // shard_rows) or 1
-    blocks = -(-queries.count() // query_block) or 1
-    left = usable(queries).withColumns({"block": dealt(blocks), "shard": every(shards)})
-    right = usable(vectors).withColumns({"shard": dealt(shards), "block": every(blocks)})
-    task = ["shard", "block", "width"]
+    held = tables.store(held.mapInPandas(placed, "id long, vector array<long>, width int, region int, away double"), "placed")
+    shard = ["width", "region", "part"]
+    regions = held.groupBy("width", "region").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / shard_rows).alias("parts"))
+    regions = tables.store(regions, "regions")
+    radii = {(row.width, row.region): row.radius for row in regions.collect()}
+    held = held.join(regions, ["width", "region"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
 
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
+    def reached(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row for each region that a query must visit: the most promising one, or all that reach its ``least``."""
+        for frame in frames:
+            for width, rows in frame.groupby("width"):
+                own = around(width)
+                # A region without vectors is out of reach.
+                space = Region(own, np.array([radii.get((width, i), -np.inf) for i in range(len(own))]))
+                bounds = np.nan_to_num(space.bounds(np.stack(rows["vector"]).astype(float)), nan=-np.inf)
+                least = rows["least"].to_numpy(float)
+                best = np.arange(len(own)) == bounds.argmax(axis=1)[:, None]
+                visits = np.where(np.isnan(least)[:, None], best, bounds >= least[:, None]) & (bounds > -np.inf)
+                query, region = np.nonzero(visits)
+                yield rows.iloc[query].assign(region=region)
+
+    def search(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or own.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype("int64")
         best = search_shard(
-            asked["id"].to_numpy(), np.stack(asked["vector"]), held["id"].to_numpy(), np.stack(held["vector"]), k
+            asked["id"].to_numpy(),
+            np.stack(asked["vector"]),
+            own["id"].to_numpy(),
+            np.stack(own["vector"]),
+            k,
+            asked["least"].fillna(-np.inf).to_numpy(float),
         )
         found = best.valid.ravel()
         return pd.DataFrame(
@@ -159,14 +233,30 @@ def exact_top_k(
             }
         )
 
-    width = F.size("vector").alias("width")
-    found = (
-        left.select("*", width)
-        .groupBy(*task)
-        .cogroup(right.select("*", width).groupBy(*task))
-        .applyInPandas(search, "query_id long, id long, score long")
-    )
+    def visited(visits: DataFrame, name: str) -> DataFrame:
+        """What the queries find in the shards that they visit."""
+        visits = tables.store(visits.select("id", "vector", "least", *shard), f"{name}-visits")
+        blocks = visits.groupBy(*shard).agg(F.ceil(F.count("*") / query_block).cast("int").alias("blocks"))
+        blocks = tables.store(blocks, f"{name}-blocks")
+        left = visits.join(blocks, shard).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        right = held.join(blocks, shard).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        task = [*shard, "block"]
+        found = left.groupBy(*task).cogroup(right.select("id", "vector", *task).groupBy(*task))
+        return tables.store(found.applyInPandas(search, "query_id long, id long, score long"), f"{name}-found")
+
+    schema = "id long, vector array<long>, width int, least double, region int"
+    asked = usable(queries)
+    own_part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    first = asked.withColumn("least", F.lit(None).cast("double")).mapInPandas(reached, schema)
+    first = visited(first.join(regions, ["width", "region"]).withColumn("part", own_part), "first")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    kth = first.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") == k)
+
+    asked = asked.join(kth.select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least")), "id", "left")
+    # Without k candidates so far, every region is worth a visit.
+    rest = asked.fillna({"least": -np.finfo(float).max}).select("id", "vector", "width", "least").mapInPandas(reached, schema)
+    rest = rest.join(regions, ["width", "region"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    found = first.unionByName(visited(rest, "rest")).distinct()
     return (
         found.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)

@@ -32,6 +32,29 @@ def test_few_candidates_and_very_large_numbers(spark):
     assert vector_search.exact_top_k(table, table.limit(0), 5).count() == 0
 
 
+def test_clustered_vectors_leave_most_shards_unvisited(spark, monkeypatch):
+    chance = np.random.default_rng(9)
+    centres = chance.integers(-1000, 1000, (20, 8))
+    vectors = centres[np.arange(2000) % 20] + chance.integers(-20, 20, (2000, 8))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, vector array<long>")
+    visits = {}
+    store = vector_search.ScratchTables.store
+
+    def counted(self, df, name):
+        found = store(self, df, name)
+        visits[name] = found.count()
+        return found
+
+    monkeypatch.setattr(vector_search.ScratchTables, "store", counted)
+    found = vector_search.exact_top_k(table, table.filter("vec_id % 40 = 0"), 5, shard_rows=40).toPandas()
+    assert visits["first-visits"] == 50
+    assert visits["rest-visits"] < 50 * visits["regions"] / 3
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        best = [i for i in np.lexsort((np.arange(2000), -scores)) if i != query][:5]
+        assert own.sort_values("rank").vec_id.tolist() == best
+
+
 def test_fingerprints_estimate_likeness_and_containment(spark):
     words = [f"word{i}" for i in range(4000)]
     pairs = [
