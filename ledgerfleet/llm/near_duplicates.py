@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerfleet.llm.components import components, links_between_components
 from ledgerfleet.llm.hashing import mix, shingle_sets
-from ledgerfleet.llm.workers import likely_among, ship_package, stored, text_bytes, without_rows
+from ledgerfleet.llm.workers import few_rows, likely_among, ship_package, stored, text_bytes, without_rows
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -92,7 +92,7 @@ def sketch_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, contents, sketches = [], [], []
             for hashes in shingle_sets(*text_bytes(batch.column(1)), words):
                 sizes.append(len(hashes))
@@ -145,7 +145,7 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
     """Those of ``pairs`` (a, b) whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = (shingle_sets(*text_bytes(batch.column(i)), words) for i in (2, 3))
             linked = []
             for a, b in zip(*sets, strict=True):

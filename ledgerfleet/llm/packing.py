@@ -31,7 +31,7 @@ WORD_END = "</w>"
 OPEN_SEQUENCES = 512
 
 # The word cache of a worker process is emptied at this many words.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 CACHED_WORD_CHARS = 64
 TEXTS_AT_ONCE = 256
 

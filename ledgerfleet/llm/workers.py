@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -116,6 +117,13 @@ def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.filter(~doubtful).unionByName(rows.filter(doubtful).join(dropped, dropped.columns, "left_anti"))
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task works on few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the n + 1 offsets between them; a null is an empty text."""
     filled = pc.fill_null(texts.cast(pa.large_binary()), b"")
