@@ -6,8 +6,11 @@ import random
 from collections import Counter
 from itertools import product
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerfleet.operators.places import hot_spots
-from ledgerfleet.operators.sharing import shareable_by_month
+from ledgerfleet.operators.sharing import TILE, _reached, shareable_by_month
 from ledgerfleet.operators.timeline import nearest_trips, peak_trips_by_day
 from ledgerfleet.sources.schemas import TRIP_RECORD_SCHEMA
 
@@ -26,7 +29,8 @@ def clock(second: int) -> str:
     return f"2019-01-31T{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}-05:00"
 
 
-def test_shareable_trips_are_those_with_a_near_partner(spark):
+@pytest.mark.parametrize("crowded_trips", [1000, 5])
+def test_shareable_trips_are_those_with_a_near_partner(spark, crowded_trips):
     chance = random.Random(3)
     step = 1 / 512
     rows = []
@@ -40,7 +44,7 @@ def test_shareable_trips_are_those_with_a_near_partner(spark):
         )
     rows += rows[:40]  # filed twice: no partner of itself
     rows += [{"pickup_datetime": "?"}, {**rows[0], "pickup_longitude": None}]
-    found = shareable_by_month(trip_rows(spark, rows), keep, minutes=2).collect()
+    found = shareable_by_month(trip_rows(spark, rows), keep, minutes=2, crowded_trips=crowded_trips).collect()
     points = sorted({(int(r["pickup_datetime"][14:16]) * 60 + int(r["pickup_datetime"][17:19]), *list(r.values())[1:5]) for r in rows[:500]})
     near = sum(
         any(p != q and abs(p[0] - q[0]) <= 120 and all(abs(a - b) <= 1 / 128 for a, b in zip(p[1:], q[1:], strict=True)) for q in points)
@@ -50,6 +54,11 @@ def test_shareable_trips_are_those_with_a_near_partner(spark):
     assert [tuple(row) for row in found] == [("2019-01", len(points), near)]
 
 
+def test_lone_trips_are_compared_in_few_tiles(spark):
+    tiles = F.size(_reached(F.col("id") / 10, TILE))
+    assert spark.range(800).agg(F.avg(tiles)).first()[0] < 1.3
+
+
 def test_cells_are_cut_until_none_holds_too_many(spark):
     chance = random.Random(5)
     edges = [-180.0, 0.0, 179.99999999, 90.0, -0.0001, 5e-324, -5e-324]
