@@ -1,14 +1,14 @@
 """Language identification by the nearest centroid of TF-IDF letter n-grams.
 
-Each language has several centroids, found by clustering its sample texts, so
-that news, lists and chatter in one language need not look alike. How near a
-text must come to count as known is learned too, by length: short texts are
-farther from every centroid than long ones.
+Each language has several centroids, found by clustering all of its labelled texts,
+so that news, lists and chatter in one language need not look alike. How near a
+text must come to count as known is learned from all of them too, by length: short
+texts are farther from every centroid than long ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,9 +26,12 @@ NGRAM_BYTES = 3
 # So many that n-grams of other scripts seldom share a slot with known ones.
 SLOTS = 16384
 CENTROIDS = 4
-# About this many labelled texts of each language are drawn for fitting; their
-# n-gram counts (4 bytes for each that occurs) are what reaches Spark's driver.
-TEXTS_PER_LANGUAGE = 500
+# Clustering starts from centroids of about this many texts of each language, and
+# then goes over all labelled texts so many times.
+STARTING_TEXTS = 500
+ROUNDS = 2
+# Vectors are added up in whole units, so that sums do not depend on the order.
+UNITS = 2**16
 # A centroid with a smaller share of its language's texts is dropped: it stands for wrong labels.
 LEAST_CENTROID_SHARE = 0.03
 # A text is rejected when its cosine is at most this share of what all but a few
@@ -98,7 +101,7 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def cluster(vectors: np.ndarray, most: int = CENTROIDS, rounds: int = 10) -> np.ndarray:
-    """Up to ``most`` unit centroids of unit vectors by k-means on the sphere, started far apart; those with few vectors are dropped."""
+    """Up to ``most`` unit centroids of unit vectors by k-means on the sphere, started far apart."""
     centroids = _unit(vectors.mean(axis=0, keepdims=True))
     while len(centroids) < min(most, len(vectors)):
         farthest = (vectors @ centroids.T).max(axis=1).argmin()
@@ -106,8 +109,7 @@ def cluster(vectors: np.ndarray, most: int = CENTROIDS, rounds: int = 10) -> np.
     for _ in range(rounds):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         centroids = _unit(np.stack([vectors[nearest == i].mean(axis=0) for i in np.unique(nearest)]))
-    texts = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
-    return centroids[texts >= LEAST_CENTROID_SHARE * len(vectors)]
+    return centroids
 
 
 def _length_classes(counts: np.ndarray) -> np.ndarray:
@@ -128,17 +130,61 @@ def _unpack(packed: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _learn(names: np.ndarray, packed: np.ndarray) -> LanguageModel:
-    """The model of labelled n-gram counts, without limits; only one language's are unpacked at a time."""
-    own = {name: packed[names == name] for name in np.unique(names)}
-    holding = sum((_unpack(rows) > 0).sum(axis=0) for rows in own.values())
-    weights = np.log((1 + len(packed)) / (1 + holding)).astype(np.float32) + 1
-    languages, centroids = [], []
-    for name, rows in own.items():
-        found = cluster(_vectors(_unpack(rows), weights))
-        languages += [str(name)] * len(found)
-        centroids.append(found)
-    return LanguageModel(languages, np.vstack(centroids).astype(np.float32), weights, np.zeros(LENGTH_CLASSES))
+def _added_up(labelled: DataFrame, height: int, add: Callable[..., None]) -> np.ndarray:
+    """What ``add`` adds to ``height`` rows of SLOTS + 1 whole numbers, over all texts.
+
+    ``labelled`` holds language, half and text; ``add`` gets the rows, and the languages, halves
+    and n-gram counts of some texts. Each task passes on its sums alone.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((height, SLOTS + 1))
+        for batch in batches:
+            names, halves = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            start = 0
+            for counts in ngram_counts(batch.column(2)):
+                own = slice(start, start + len(counts))
+                add(sums, names[own], halves[own], counts)
+                start += len(counts)
+        filled = np.flatnonzero(sums.any(axis=1))
+        packed = [sums[i].astype("<i8").tobytes() for i in filled]
+        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(packed, pa.binary())], ["row", "sums"])
+
+    def total(table: pa.Table) -> pa.Table:
+        added = sum(np.frombuffer(value.as_py(), "<i8") for value in table["sums"])
+        return pa.table({"row": table["row"][:1], "sums": pa.array([added.tobytes()], pa.binary())})
+
+    schema = "row long, sums binary"
+    found = np.zeros((height, SLOTS + 1))
+    for row in labelled.select("language", "half", "text").mapInArrow(partial, schema).groupBy("row").applyInArrow(total, schema).collect():
+        found[row["row"]] = np.frombuffer(row["sums"], "<i8")
+    return found
+
+
+def _weights(labelled: DataFrame) -> np.ndarray:
+    """The weight of each slot: the fewer of all texts fill it, the more it tells."""
+
+    def holding(sums: np.ndarray, names: np.ndarray, halves: np.ndarray, counts: np.ndarray) -> None:
+        sums[0, :SLOTS] += (counts > 0).sum(axis=0)
+        sums[0, SLOTS] += len(counts)
+
+    found = _added_up(labelled, 1, holding)[0]
+    return np.log((1 + found[SLOTS]) / (1 + found[:SLOTS])).astype(np.float32) + 1
+
+
+def _sums_by_centroid(labelled: DataFrame, languages: np.ndarray, centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By half and centroid, the sum of all vectors nearest to it among those of their language, and their number."""
+
+    def nearest(sums: np.ndarray, names: np.ndarray, halves: np.ndarray, counts: np.ndarray) -> None:
+        vectors = _vectors(counts, weights)
+        likeness = np.where(names[:, None] == languages, vectors @ centroids.T, -2)
+        rows = likeness.argmax(axis=1) + halves * len(languages)
+        units = np.rint(vectors * UNITS)
+        for row in np.unique(rows):
+            sums[row, :SLOTS] += units[rows == row].sum(axis=0, dtype=float)
+            sums[row, SLOTS] += (rows == row).sum()
+
+    return _added_up(labelled, 2 * len(languages), nearest).reshape(2, len(languages), SLOTS + 1)
 
 
 def _lowest_cosines(labelled: DataFrame, models: list[LanguageModel]) -> pd.DataFrame:
@@ -164,7 +210,9 @@ def _lowest_cosines(labelled: DataFrame, models: list[LanguageModel]) -> pd.Data
                         )
 
     judged = labelled.select("text", "half").mapInArrow(judge, "length long, cosine double")
-    return judged.groupBy("length").agg(F.percentile("cosine", WRONG_LABELS).alias("lowest"), F.count("*").alias("texts")).toPandas()
+    # Few different values, however many texts there are.
+    values = judged.groupBy("length", F.round("cosine", 4).alias("cosine")).agg(F.count("*").alias("n"))
+    return values.groupBy("length").agg(F.percentile("cosine", WRONG_LABELS, F.col("n")).alias("lowest"), F.sum("n").alias("texts")).toPandas()
 
 
 def fit_languages(
@@ -172,13 +220,15 @@ def fit_languages(
     key: str = "doc_id",
     text: str = "text",
     language: str = "lang",
-    texts_per_language: int = TEXTS_PER_LANGUAGE,
+    starting_texts: int = STARTING_TEXTS,
 ) -> LanguageModel:
-    """Learn centroids from about ``texts_per_language`` texts of each language, drawn by a hash of ``key`` and text.
+    """Learn weights, centroids and limits from all labelled texts.
 
+    Clustering starts from about ``starting_texts`` texts of each language, drawn by a hash
+    of ``key`` and text; every centroid then is the mean of all texts nearest to it.
     Rows without text or language are left out. Without any labelled row the
-    model knows no language and identifies every text as ``und``. The limits
-    come from the same texts: each half is judged by centroids of the other.
+    model knows no language and identifies every text as ``und``. For the limits,
+    each half of the texts is judged by the means of the other half.
     """
     ship_package(labelled.sparkSession)
     usable = labelled.select(F.col(language).alias("language"), F.col(text).alias("text"), F.col(key).alias("key"))
@@ -189,30 +239,42 @@ def fit_languages(
 
     parts = 1_000_000
     share = F.create_map(
-        *(F.lit(x) for name, n in sizes.items() for x in (name, min(parts, -(-parts * texts_per_language // n))))
+        *(F.lit(x) for name, n in sizes.items() for x in (name, min(parts, -(-parts * starting_texts // n))))
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [_pack(row) for block in ngram_counts(batch.column(1)) for row in block]
-            columns = [batch.column(0), batch.column(2), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["language", "half", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["language", "counts"])
 
     place = F.pmod(F.xxhash64("key", "text"), F.lit(parts))
-    chosen = usable.filter(place < share[F.col("language")]).select("language", "text", (place % 2).alias("half"))
+    halved = usable.select("language", (place % 2).alias("half"), "text")
     drawn = (
-        chosen.mapInArrow(count, "language string, half long, counts binary")
+        usable.filter(place < share[F.col("language")])
+        .select("language", "text")
+        .mapInArrow(count, "language string, counts binary")
         .toPandas()
         .sort_values(["language", "counts"])
     )
     if drawn.empty:
         return NOTHING_KNOWN
-    names, halves, counts = (drawn[column].to_numpy(object) for column in ("language", "half", "counts"))
-    model = _learn(names, counts)
-    if any(set(names[halves == half]) != set(names) for half in (0, 1)):
+    weights = _weights(halved)
+    starts = {name: cluster(_vectors(_unpack(own.to_numpy(object)), weights)) for name, own in drawn.groupby("language")["counts"]}
+    languages = np.array([name for name, found in starts.items() for _ in found], object)
+    centroids = np.vstack(list(starts.values())).astype(np.float32)
+    for _ in range(ROUNDS):
+        sums = _sums_by_centroid(halved, languages, centroids, weights)
+        centroids = _unit(sums.sum(axis=0)[:, :SLOTS]).astype(np.float32)
+
+    texts = sums[:, :, SLOTS].sum(axis=0)
+    own_texts = np.array([texts[languages == name].sum() for name in languages])
+    kept = (texts > 0) & (texts >= LEAST_CENTROID_SHARE * own_texts)
+    model = LanguageModel(languages[kept].tolist(), centroids[kept], weights, np.zeros(LENGTH_CLASSES))
+    halves = sums[:, kept]
+    if any(set(languages[kept][half[:, SLOTS] > 0]) != set(languages) for half in halves):
         return model
-    others = [_learn(names[halves != half], counts[halves != half]) for half in (0, 1)]
-    found = _lowest_cosines(chosen, others).query("texts >= @LEAST_TEXTS").set_index("length")["lowest"]
+    others = [replace(model, centroids=_unit(half[:, :SLOTS]).astype(np.float32)) for half in halves[::-1]]
+    found = _lowest_cosines(halved, others).query("texts >= @LEAST_TEXTS").set_index("length")["lowest"]
     return replace(model, limits=LOWEST_SHARE * found.reindex(range(LENGTH_CLASSES)).ffill().fillna(0).to_numpy())
 
 

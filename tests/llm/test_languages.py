@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm.language_id import SLOTS, LanguageModel, fit_languages, identify_language
+from ledgerfleet.llm.language_id import SLOTS, LanguageModel, fit_languages, identify_language, ngram_counts
 
 
 def test_held_out_documents_are_told_apart_and_kept(spark, medium_dir):
@@ -60,3 +61,11 @@ def test_without_labels_nothing_is_known(spark):
     assert isinstance(model, LanguageModel) and model.centroids.shape == (0, SLOTS) and np.all(model.weights == 1)
     assert identify_language(docs, model).first().lang_pred == "und"
     assert identify_language(docs.limit(0), model).count() == 0
+
+
+def test_every_labelled_text_counts(spark):
+    texts = [(i, f"word{chr(97 + i % 26)} and others", "en") for i in range(300)] + [(300, "zyx zyx", "en")]
+    docs = spark.createDataFrame(texts, "doc_id int, text string, lang string")
+    few, more = (fit_languages(rows, starting_texts=5) for rows in (docs.filter("doc_id < 300"), docs))
+    slots = next(ngram_counts(pa.array(["zyx"])))[0] > 0
+    assert (few.centroids[:, slots] == 0).all() and (more.weights[slots] < few.weights[slots]).all()
