@@ -11,6 +11,7 @@ import functools
 import itertools
 import json
 import os
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -23,15 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfleet.llm.workers import ship_package
+from ledgerfleet.llm.workers import few_rows, ship_package
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 WORD_END = "</w>"
 OPEN_SEQUENCES = 512
 
-# The word cache of a worker process is emptied at this many words.
-CACHED_WORDS = 100_000
+# At this many words, the cache of a worker process lets go of those that came only once.
+CACHED_WORDS = 300_000
 CACHED_WORD_CHARS = 64
 TEXTS_AT_ONCE = 256
 
@@ -80,8 +81,18 @@ def _tokenizer(definition: str) -> tokenizers.Tokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def _word_cache(definition: str) -> dict[str, bytes]:
-    return {}
+def _small_letter_tokenizer(definition: str) -> tokenizers.Tokenizer:
+    """The same tokenizer for texts of a-z and spaces alone, which need not be brought into normal form."""
+    whole = _tokenizer(definition)
+    plain = tokenizers.Tokenizer(whole.model)
+    plain.pre_tokenizer = whole.pre_tokenizer
+    return plain
+
+
+@functools.lru_cache(maxsize=2)
+def _word_cache(definition: str) -> tuple[dict[str, bytes], set[str]]:
+    """The ids of words met so far, and those of the words that came again later."""
+    return {}, set()
 
 
 @functools.lru_cache(maxsize=2)
@@ -103,18 +114,24 @@ def check_tokenizer(definition: str) -> None:
 def _learn(words: set[str], definition: str, known: dict[str, bytes]) -> None:
     """Add words to the cache, encoding each stem once for all its capitals and closing marks.
 
-    A full stop or comma after a letter always starts a new token, and the
-    tokenizer lower-cases its input. Stems of letters alone are encoded as one
+    A sign after a letter always starts a new token, and the tokenizer
+    lower-cases its input. Stems of letters alone are encoded as one
     text and told apart by the tokens that end a word.
     """
     tokenizer, stems, others = _tokenizer(definition), {}, {"", *words}
+    small = _small_letter_tokenizer(definition)
     for word in words:
-        stem = word.rstrip(".,")
+        stem = word.rstrip(string.punctuation)
         # Normal form and lower case spell some letters, such as "İ", with an accent that a closing mark joins.
-        if stem.isalpha() and unicodedata.normalize("NFC", stem[-1]).lower().isalpha():
+        if stem.isalpha() and (stem.isascii() or unicodedata.normalize("NFC", stem[-1]).lower().isalpha()):
             stems[word] = stem.lower() if stem.isascii() else stem, word[len(stem) :]
-    plain = [stem for stem in {stem for stem, _ in stems.values()} if stem not in known]
-    ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+    plain = sorted({stem for stem, _ in stems.values()}.difference(known), key=str.isascii)
+    first = sum(not stem.isascii() for stem in plain)
+    ids = [
+        encoder.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids
+        for encoder, some in ((tokenizer, plain[:first]), (small, plain[first:]))
+    ]
+    ids = np.array(ids[0] + ids[1], "<u4")
     ends = (4 * (np.flatnonzero(_ends_word(definition)[ids]) + 1)).tolist() if plain else []
     if len(ends) == len(plain):  # else the tokenizer knows fewer letters than Python does
         packed = ids.tobytes()
@@ -126,18 +143,41 @@ def _learn(words: set[str], definition: str, known: dict[str, bytes]) -> None:
     known.update({word: known[stem] + known[marks] for word, (stem, marks) in stems.items() if word not in known})
 
 
+@functools.lru_cache(maxsize=2)
+def _added_starts(definition: str) -> set[str]:
+    """The characters that tokens found before lower-casing, such as ``<|endoftext|>``, start with."""
+    return {token["content"][0] for token in json.loads(definition)["added_tokens"]}
+
+
+def _small_letters(text: str, starts: set[str]) -> str:
+    """``text`` with A-Z in lower case, so that fewer different words are left to encode.
+
+    Texts whose ids could change stay as they are: those in which a token of ``starts`` may begin,
+    and those with accents of their own, some of which join small letters only.
+    """
+    data = text.encode()
+    small = data.lower().decode()
+    return text if b"\xcc" in data or b"\xcd" in data or any(c in text or c in small for c in starts) else small
+
+
 def encode_words(definition: str, texts: Iterable[str | None]) -> Iterator[bytes]:
     """Packed ids of each text, for a tokenizer that lower-cases, drops white space and never joins words across it.
 
     Words between spaces and line ends are encoded once and looked up from
     then on, which gives the ids of the whole text at a fraction of the time.
     """
-    known = _word_cache(definition)
+    known, again = _word_cache(definition)
+    starts = _added_starts(definition)
     for some in itertools.batched(texts, TEXTS_AT_ONCE):
-        split = [(text or "").replace("\n", " ").split(" ") for text in some]
+        split = [_small_letters(text or "", starts).replace("\n", " ").split(" ") for text in some]
         if len(known) > CACHED_WORDS:
+            kept = {word: known[word] for word in again if word in known}
             known.clear()
-        new = {word for words in split for word in words if word not in known}
+            known.update(kept)
+            again.clear()
+        met = set().union(*split)
+        new = met.difference(known)
+        again |= met - new
         _learn(new, definition, known)
         for words in split:
             yield b"".join(map(known.__getitem__, words))
@@ -173,7 +213,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in few_rows(batches):
             keys, rows = [], []
             texts = (value.as_py() for value in batch.column(1))
             for i, packed in enumerate(encode_words(definition, texts)):

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 import tokenizers
 
+from ledgerfleet.llm import packing
 from ledgerfleet.llm.packing import END_OF_DOCUMENT, OpenSequences, encode_words, pack_documents
 
 TEXTS = [
     None, "", "  \n ", "Then, the End. THE end... isn't it?", "Été à l'école, ÉTÉ. Straße", "日本 12,5 a.b,c", "x" * 300,
-    "İstanbul ΣΟΦΟΣ σοφός", "été 가 ²½ a\x1cb c", "<|endoftext|> <|ENDOFTEXT|>.", "long text. " * 2500,
+    "İstanbul ΣΟΦΟΣ σοφός", "été 가 ²½ a\x1cb c", "<|endoftext|> <|ENDOFTEXT|>.", "<|ENDOFTEXT|>", "H\u0331 T\u0308 W\u030a Y\u030a J\u030c", "long text. " * 2500,
 ]
 
 
@@ -33,7 +34,7 @@ def test_word_by_word_ids_are_those_of_the_whole_text(tokenizer_file):
         assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
-@pytest.mark.parametrize("ending", ["", ".", ",", "...", ",."])
+@pytest.mark.parametrize("ending", ["", ".", ",", "...", ",.", "***", "'", "!?"])
 def test_ids_do_not_depend_on_what_was_read_before(tokenizer_file, ending):
     """Words are met alone first, then with closing marks; capitals whose lower case ends in an accent included."""
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
@@ -45,6 +46,19 @@ def test_ids_do_not_depend_on_what_was_read_before(tokenizer_file, ending):
         assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_that_come_again_are_encoded_once(tokenizer_file, monkeypatch):
+    """A full cache lets go only of words that came once."""
+    learned, learn = [], packing._learn
+    monkeypatch.setattr(packing, "_learn", lambda words, *rest: (learned.extend(words), learn(words, *rest)))
+    monkeypatch.setattr(packing, "CACHED_WORDS", 40)
+    monkeypatch.setattr(packing, "TEXTS_AT_ONCE", 1)
+    packing._word_cache.cache_clear()
+    rare = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) + "qx" for i in range(300)]
+    with open(tokenizer_file, encoding="utf-8") as file:
+        list(encode_words(file.read(), [" ".join(["often", *rare[i : i + 10]]) for i in range(0, 300, 10)]))
+    assert learned.count("often") == 1 and set(rare) <= set(learned)
+
+
 def test_other_tokenizers_are_refused(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     with pytest.raises(ValueError, match="lower-case"):
