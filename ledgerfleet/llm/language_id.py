@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfleet.llm.hashing import blocks
-from ledgerfleet.llm.workers import ship_package, text_bytes
+from ledgerfleet.llm.workers import few_rows, ship_package, text_bytes
 
 UNKNOWN = "und"
 NGRAM_BYTES = 3
@@ -195,7 +195,7 @@ def _lowest_cosines(labelled: DataFrame, models: list[LanguageModel]) -> pd.Data
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             for half, model in enumerate(models):
                 texts = batch.column(0).filter(pc.equal(batch.column(1), half))
                 sizes = pc.utf8_length(texts)
