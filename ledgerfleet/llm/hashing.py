@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 
 # Texts are hashed together up to this many bytes; a longer text goes alone.
-BLOCK_BYTES = 1 << 21
+# Hashing takes about 40 bytes of memory for each of them.
+BLOCK_BYTES = 1 << 19
 BASE = 6364136223846793005
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLD = np.uint64(0x9E3779B97F4A7C15)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfleet.llm.hashing import blocks
-from ledgerfleet.llm.workers import few_rows, ship_package, text_bytes
+from ledgerfleet.llm.workers import few_rows, release_memory, ship_package, text_bytes
 
 UNKNOWN = "und"
 NGRAM_BYTES = 3
@@ -82,6 +82,7 @@ def ngram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     A text shorter than an n-gram has none.
     """
     for start in range(0, len(texts), TEXTS_AT_ONCE):
+        release_memory()
         data, offsets = text_bytes(pc.utf8_lower(texts.slice(start, TEXTS_AT_ONCE)))
         for first, last in blocks(offsets):
             own = offsets[first : last + 1] - offsets[first]

@@ -121,9 +121,15 @@ def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
     """The same rows in smaller batches, so that a task works on few texts at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
+            release_memory()
             yield batch.slice(start, rows)
 
 
+def release_memory() -> None:
+    """Return what Arrow holds of freed memory to the system: worker processes outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the n + 1 offsets between them; a null is an empty text."""
     filled = pc.fill_null(texts.cast(pa.large_binary()), b"")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import subprocess
+import sys
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from ledgerfleet.llm.components import components
+from ledgerfleet.llm.hashing import shingle_sets
 from ledgerfleet.llm.near_duplicates import estimated_similarity, hyperminhash, near_duplicates
 from ledgerfleet.llm.workers import ScratchTables
 
@@ -69,6 +73,41 @@ def test_rows_without_a_key_are_kept_and_equal_keys_are_one_document(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    data = np.frombuffer(b"some words " * 400_000, np.uint8)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, shingle_sets(data, np.arange(0, len(data) + 1, 11_000), 5))) == 2 * 400
+        assert tracemalloc.get_traced_memory()[1] < 32 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+FREED_MEMORY = """
+from pathlib import Path
+import pyarrow as pa
+import pyarrow.compute as pc
+from ledgerfleet.llm.workers import few_rows
+
+def resident():
+    return int(Path("/proc/self/statm").read_text().split()[1]) * 4096 / 2**20
+
+texts = pa.array(["Some words " * 200] * 500)
+list(few_rows([pa.record_batch([texts], ["text"])]))
+before = resident()
+lower = [pc.utf8_lower(texts) for _ in range(100)]
+del lower
+next(few_rows([pa.record_batch([texts], ["text"])]))
+print(resident() - before)
+"""
+
+
+@pytest.mark.skipif(not sys.platform.startswith("linux"), reason="reads the process's memory from /proc")
+def test_memory_of_earlier_texts_is_returned():
+    grown = subprocess.run([sys.executable, "-c", FREED_MEMORY], capture_output=True, text=True, check=True)
+    assert float(grown.stdout) < 30
+
+
 @pytest.mark.parametrize("size", [8, 100, 5000])
 @pytest.mark.parametrize("similarity", [0.0, 0.5, 0.75, 1.0])
 def test_sketches_estimate_the_similarity(size, similarity):
