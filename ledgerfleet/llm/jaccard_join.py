@@ -288,7 +288,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
             ]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    sides = (likely_among(texts, "id", pairs.select(side).distinct()).toDF(side, f"text_{side}") for side in ("a", "b"))
+    sides = (likely_among(texts, "id", pairs.select(side)).toDF(side, f"text_{side}") for side in ("a", "b"))
     return (
         pairs.join(next(sides), "a")
         .join(next(sides), "b")

@@ -153,7 +153,7 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
                 linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    sides = (likely_among(texts, "id", pairs.select(side).distinct()).toDF(side, f"text_{side}") for side in ("a", "b"))
+    sides = (likely_among(texts, "id", pairs.select(side)).toDF(side, f"text_{side}") for side in ("a", "b"))
     return (
         pairs.join(next(sides), "a")
         .join(next(sides), "b")
@@ -229,6 +229,7 @@ def near_duplicates(
     copies = stored(copies.drop("size"), "equal-sets")
     placed = stored(sketched.select("id", "n_shingles", "content").join(copies, "content", "left"), "first-copies")
     single = without_rows(usable, placed.filter("first <> id").select("id", "content"))
+    single = stored(single.select("id", "n_shingles", "sketch"), "different-sets")
     placed = placed.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("first"))
 
     bands = banded(single)

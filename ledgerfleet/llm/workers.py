@@ -79,23 +79,33 @@ class ScratchTables:
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+# At most so many numbers share a word of 64 bits in a filter, until it has FILTER_WORDS.
+NUMBERS_A_WORD = 2
 FILTER_WORDS = 2**18
 
 
+def filter_words(numbers: int) -> int:
+    """How many words a filter for so many numbers has: a power of two."""
+    return min(FILTER_WORDS, max(64, 1 << (-(-numbers // NUMBERS_A_WORD)).bit_length()))
+
+
 def may_be_among(number: Column, wanted: DataFrame) -> Column:
     """Whether a whole number is among those of ``wanted`` (one column); now and then true for another.
 
-    A join behind this filter shuffles little of a large table. The filter is a set of 2**24
-    bits, 2 MB however many numbers there are: the more there are, the more others pass.
+    A join behind this filter shuffles little of a large table. The filter is a set of bits,
+    32 or more for each number, but at most 2**24 (2 MB): beyond half a million numbers, more
+    and more others pass. It goes through the driver and into every stage that applies it,
+    so few numbers get a small one. ``wanted`` is read twice and should be cheap to read.
     """
+    size = filter_words(wanted.count())
 
     def place(value: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(value), F.lit(FILTER_WORDS * 64))
+        slot = F.pmod(F.xxhash64(value), F.lit(size * 64))
         return (slot / 64).cast("int"), (slot % 64).cast("int")
 
     word, bit = place(F.col(wanted.columns[0]))
     filled = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    every = wanted.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word")).join(filled, "word", "left")
+    every = wanted.sparkSession.range(size).select(F.col("id").cast("int").alias("word")).join(filled, "word", "left")
     ordered = F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
     words = every.agg(F.transform(ordered, lambda entry: entry["bits"])).scalar()
     word, bit = place(number)

@@ -11,11 +11,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerfleet.llm.components import components
 from ledgerfleet.llm.hashing import shingle_sets
 from ledgerfleet.llm.near_duplicates import estimated_similarity, hyperminhash, near_duplicates
-from ledgerfleet.llm.workers import ScratchTables
+from ledgerfleet.llm.workers import ScratchTables, likely_among
 
 
 def shingles(text: str | None) -> frozenset:
@@ -143,3 +144,13 @@ def test_long_chains_of_ascending_ids_take_few_rounds(spark, monkeypatch):
     found = components(chain)
     assert found.count() == 1001 and found.filter("component <> 0").isEmpty()
     assert len(rounds) <= 12
+
+
+@pytest.mark.parametrize("wanted, most_words", [(0, 64), (100, 64), (20_000, 2**14)])
+def test_filters_are_as_small_as_their_numbers_allow(spark, wanted, most_words):
+    rows = spark.range(100_000)
+    found = likely_among(rows, "id", rows.filter(F.col("id") < wanted))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert min(int(end) for end in re.findall(r"Range \(0, (\d+)", plan)) <= most_words
+    assert found.filter(F.col("id") < wanted).count() == wanted
+    assert found.count() <= wanted + 0.05 * 100_000
